@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rinkwise.operators.versions import current_rows, drop_null_keys, version_history
 from rinkwise.sources import loading
 from rinkwise.sources.schemas import EVENT_KEY, EVENT_TABLES, SCHEMAS, VERSION_KEYS
-from rinkwise.sources.tables import Tables, run_folder
+from rinkwise.sources.tables import Tables, run_folder, shared_dir
 
 UTC = dt.timezone.utc
 # Corrections modified after this instant arrived after the last logged scoring run.
@@ -57,6 +57,7 @@ def merge_event_versions(spark: SparkSession, root: str, out: str | None = None)
     checkpointed once; the current table and the summary rows both come from
     it without re-reading the feed.
     """
+    shared_dir(spark)
     folder = _fresh(spark, out, "events_current")
     t = Tables(spark, root)
     parts = []

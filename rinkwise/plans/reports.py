@@ -350,14 +350,21 @@ def stored_score_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_season_report_csv(
-    spark: SparkSession, root: str, folder: str, scope: str | None = None
+    spark: SparkSession, root: str, folder: str | None = None, scope: str | None = None
 ) -> DataFrame:
-    """Write the season report as CSV text with a header line, then return it."""
-    from rinkwise.sources.export import export_csv
+    """Write the season report as CSV text with a header line to a new folder.
 
-    rep = season_report(spark, root, scope)
-    export_csv(rep, folder)
-    return rep
+    Without ``folder`` a fresh one below the shared folder is used. The rows
+    returned are the report as read back from the CSV files.
+    """
+    import uuid
+
+    from rinkwise.sources.export import export_csv, read_report_csv
+    from rinkwise.sources.tables import run_folder
+
+    folder = folder or run_folder(spark, f"season_report_csv-{uuid.uuid4().hex}")
+    export_csv(season_report(spark, root, scope), folder)
+    return read_report_csv(spark, folder).orderBy(F.desc("season_uid"))
 
 
 def current_shots(spark: SparkSession, root: str) -> DataFrame:

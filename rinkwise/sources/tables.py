@@ -45,18 +45,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables, models and checkpoints.
 
     It is the session's checkpoint directory (``spark.checkpoint.dir``), which
-    every executor can reach. Jobs write their tables below it.
+    every executor can reach. When the session names none, a ``rinkwise``
+    folder below the SQL warehouse directory (also shared by design) becomes
+    the checkpoint directory.
     """
-    jsc = spark.sparkContext._jsc
-    cp = jsc.sc().getCheckpointDir()
-    if cp.isDefined():
-        return cp.get()
+    cp = spark.sparkContext.getCheckpointDir()
+    if cp:
+        return cp
     conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf:
         return conf
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-    )
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    folder = warehouse.rstrip("/") + "/rinkwise"
+    spark.sparkContext.setCheckpointDir(folder + "/checkpoints")
+    return spark.sparkContext.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, *parts: str) -> str:
