@@ -49,51 +49,54 @@ def score_cells(df: DataFrame, group: list[str], score: str, label: str) -> Data
     p = F.col(score)
     q = F.when(F.col(label) == 1, p).otherwise(F.lit(1.0) - p)
     return df.groupBy(*group, score).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col(label)).cast("long").alias("g"),
-        F.sum(p.cast(SCORE_DECIMAL)).alias("sp"),
-        F.sum(-F.log(F.greatest(q, F.lit(EPSILON)))).alias("loss"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.col(label)).cast("long").alias("_g"),
+        F.sum(p.cast(SCORE_DECIMAL)).alias("_sp"),
+        F.sum(-F.log(F.greatest(q, F.lit(EPSILON)))).alias("_loss"),
     )
 
 
 def rank_sums(cells: DataFrame, group: list[str], score: str) -> DataFrame:
     """Per group: rows, goals, score sum, loss sum and the two rank sums of goals."""
-    c = cells.withColumn("bucket", _bucket(F.col(score)))
-    within = Window.partitionBy(*group, "bucket").orderBy(F.col(score).asc_nulls_last())
+    c = cells.withColumn("_bucket", _bucket(F.col(score)))
+    within = Window.partitionBy(*group, "_bucket").orderBy(F.col(score).asc_nulls_last())
     below = F.coalesce(
-        F.sum("n").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        F.sum("_n").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     ).cast(RANK_DECIMAL)
-    c = c.withColumn("below", below)
-    g = F.col("g").cast(RANK_DECIMAL)
-    n = F.col("n").cast(RANK_DECIMAL)
-    per_bucket = c.groupBy(*group, "bucket").agg(
-        F.sum("n").alias("bn"),
-        F.sum("g").alias("bg"),
-        F.sum("sp").alias("bsp"),
-        F.sum("loss").alias("bloss"),
-        F.sum(g * (F.col("below") + 1)).alias("r_min"),
-        F.sum(g * (F.col("below") + (n + 1) / 2)).alias("r_mid"),
+    c = c.withColumn("_below", below)
+    g = F.col("_g").cast(RANK_DECIMAL)
+    n = F.col("_n").cast(RANK_DECIMAL)
+    per_bucket = c.groupBy(*group, "_bucket").agg(
+        F.sum("_n").alias("_bn"),
+        F.sum("_g").alias("_bg"),
+        F.sum("_sp").alias("_bsp"),
+        F.sum("_loss").alias("_bloss"),
+        F.sum(g * (F.col("_below") + 1)).alias("_r_min"),
+        F.sum(g * (F.col("_below") + (n + 1) / 2)).alias("_r_mid"),
     )
-    across = Window.partitionBy(*group).orderBy("bucket")
+    across = Window.partitionBy(*group).orderBy("_bucket")
     offset = F.coalesce(
-        F.sum("bn").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        F.sum("_bn").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     ).cast(RANK_DECIMAL)
-    shifted = per_bucket.withColumn("offset", offset)
-    bg = F.col("bg").cast(RANK_DECIMAL)
+    shifted = per_bucket.withColumn("_offset", offset)
+    bg = F.col("_bg").cast(RANK_DECIMAL)
     return shifted.groupBy(*group).agg(
-        F.sum("bn").cast("long").alias("rows"),
-        F.sum("bg").cast("long").alias("goals"),
-        F.sum("bsp").alias("score_sum"),
-        F.sum("bloss").alias("loss_sum"),
-        F.sum(F.col("r_min") + bg * F.col("offset")).alias("rank_sum_min"),
-        F.sum(F.col("r_mid") + bg * F.col("offset")).alias("rank_sum_mid"),
+        F.sum("_bn").cast("long").alias("rows"),
+        F.sum("_bg").cast("long").alias("goals"),
+        F.sum("_bsp").alias("score_sum"),
+        F.sum("_bloss").alias("loss_sum"),
+        F.sum(F.col("_r_min") + bg * F.col("_offset")).alias("rank_sum_min"),
+        F.sum(F.col("_r_mid") + bg * F.col("_offset")).alias("rank_sum_mid"),
     )
 
 
-def _auc(rank_sum: Column, goals: Column, others: Column) -> Column:
+def _auc(rank_sum: Column, goals: Column, others: Column, exact: bool = True) -> Column:
+    """AUC from the goals' rank sum; decimal division when ``exact``, else double."""
     pg = goals.cast(RANK_DECIMAL)
-    denom = (pg * others.cast(RANK_DECIMAL))
+    denom = pg * others.cast(RANK_DECIMAL)
     num = rank_sum - pg * (pg + 1) / 2
+    if not exact:
+        num, denom = num.cast("double"), denom.cast("double")
     return F.when(denom == 0, F.lit(None)).otherwise(num / F.nullif(denom, F.lit(0)))
 
 
@@ -125,7 +128,11 @@ def quality_metrics(
         F.col("score_sum") * 100 / F.nullif(goals, F.lit(0)).cast("decimal(20,0)") - 100
     )
     logloss = F.col("loss_sum") / F.col("rows")
-    auc = _auc(rank_sum, goals, others)
+    auc = _auc(rank_sum, goals, others, exact=rounded)
+    if not rounded:
+        calibration = F.when(goals == 0, F.lit(None)).otherwise(
+            F.col("score_sum").cast("double") * 100 / goals - 100
+        )
     if rounded:
         out = [
             F.round(difference, 2).cast("double").alias("difference"),
@@ -152,7 +159,7 @@ def pair_auc(
     others = F.col("rows") - goals
     return sums.select(
         *group,
-        _auc(F.col("rank_sum_mid"), goals, others).cast("double").alias("auc"),
+        _auc(F.col("rank_sum_mid"), goals, others, exact=False).alias("auc"),
         goals.alias("goals"),
         others.alias("others"),
     )
@@ -176,23 +183,23 @@ def binned_auc(
     b = F.floor(F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)) * bins).cast("long")
     cells = (
         df.filter(p.isNotNull())
-        .groupBy(*group, b.alias("bin"))
+        .groupBy(*group, b.alias("_bin"))
         .agg(
-            F.count_if(F.col(label) == 1).alias("g"),
-            F.count_if(F.col(label) != 1).alias("o"),
+            F.count_if(F.col(label) == 1).alias("_g"),
+            F.count_if(F.col(label) != 1).alias("_o"),
         )
     )
-    w = Window.partitionBy(*group).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    lower = F.coalesce(F.sum("o").over(w), F.lit(0)).cast(RANK_DECIMAL)
-    wins = F.col("g").cast(RANK_DECIMAL) * (lower + F.col("o").cast(RANK_DECIMAL) / 2)
-    agg = cells.withColumn("wins", wins).groupBy(*group).agg(
-        F.sum("wins").alias("wins"),
-        F.sum("g").cast("long").alias("goals"),
-        F.sum("o").cast("long").alias("others"),
+    w = Window.partitionBy(*group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    lower = F.coalesce(F.sum("_o").over(w), F.lit(0)).cast(RANK_DECIMAL)
+    wins = F.col("_g").cast(RANK_DECIMAL) * (lower + F.col("_o").cast(RANK_DECIMAL) / 2)
+    agg = cells.withColumn("_wins", wins).groupBy(*group).agg(
+        F.sum("_wins").alias("_wins"),
+        F.sum("_g").cast("long").alias("goals"),
+        F.sum("_o").cast("long").alias("others"),
     )
     return agg.filter((F.col("goals") > 0) & (F.col("others") > 0)).select(
         *group,
-        (F.col("wins") / (F.col("goals").cast(RANK_DECIMAL) * F.col("others"))).cast(
+        (F.col("_wins") / (F.col("goals").cast(RANK_DECIMAL) * F.col("others"))).cast(
             "double"
         ).alias("auc"),
         "goals",
