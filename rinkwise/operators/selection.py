@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from rinkwise.functions.columns import eligible_shot, scope_filter
 from rinkwise.operators.joins import join_dimension
+from rinkwise.sources.tables import shared_dir
 
-# Games of a season are spread over this many hash buckets when drawing a sample.
+# Games of a season are spread over this many hash buckets (a power of two)
+# when drawing a sample.
 SAMPLE_BUCKETS = 1024
 
 
@@ -73,10 +75,16 @@ def decay_sample(
     below the quota are kept, and only the one boundary bucket per season is
     ranked.
     """
-    quotas = sample_quota(games, grace, decay)
-    keyed = games.withColumn("_draw", _draw_key(seed, "game_uid")).withColumn(
-        "_bucket", F.shiftright(F.col("_draw"), 63 - 10)
+    # One row per game: drawn once and checkpointed, so the quota, bucket
+    # and selection steps below do not each re-derive the candidate games.
+    shared_dir(games.sparkSession)
+    bits = SAMPLE_BUCKETS.bit_length() - 1
+    keyed = (
+        games.withColumn("_draw", _draw_key(seed, "game_uid"))
+        .withColumn("_bucket", F.shiftright(F.col("_draw"), 63 - bits))
+        .checkpoint()
     )
+    quotas = sample_quota(keyed.select("game_uid", "season_uid"), grace, decay)
     buckets = keyed.groupBy("season_uid", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("season_uid").orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
