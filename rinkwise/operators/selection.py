@@ -144,3 +144,25 @@ def split_of(seed: int, keys: list[str], shares=(70, 15, 15)) -> Column:
         .when(slot < train + validation, F.lit("validation"))
         .otherwise(F.lit("test"))
     )
+
+
+def select_games(
+    shots: DataFrame,
+    logs: DataFrame,
+    scope: str | None,
+    train: bool,
+    grace: int = 5,
+    decay: float = 1.0,
+    seed: int = 0,
+) -> DataFrame:
+    """The games a run works on: a recency-decayed sample to train on, or the changed ones to score.
+
+    ``shots`` are the landed versions; training samples from their current
+    rows, scoring compares every landed row with the scope's cursor.
+    """
+    if train:
+        from rinkwise.operators.versions import current_rows
+
+        games = decay_sample(candidate_games(current_rows(shots, "shots"), scope), grace, decay, seed)
+        return games.select("game_uid")
+    return changed_games(shots, job_cursor(logs, job_name(scope)))

@@ -91,3 +91,13 @@ def test_split_shares_and_stability(spark):
     assert abs(shares["validation"] - 0.15) < 0.015 and abs(shares["test"] - 0.15) < 0.015
     again = rows.repartition(5).select(*keys, sel.split_of(42, keys).alias("split"))
     assert split.exceptAll(again).count() == 0
+
+
+def test_select_games_switches_between_sample_and_changes(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    shots = spark.read.parquet(f"{root}/shots.parquet")
+    logs = spark.read.parquet(f"{root}/logs.parquet")
+    train = sel.select_games(shots, logs, None, True, grace=1, decay=0.5, seed=1)
+    assert train.count() == sum(r["quota"] for r in plans.decay_sample_quota(spark, root, None, 1, 0.5).collect())
+    score = {r["game_uid"] for r in sel.select_games(shots, logs, "fs", False).collect()}
+    assert score == {r["game_uid"] for r in plans.changed_games(spark, root, "fs").collect()}
