@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from rinkwise.sources.schemas import (
     AUDIT_COLUMNS,
-    KEYS,
     LENGTH_LIMITS,
     SCHEMAS,
     SOURCE_LENGTH_LIMIT,
 )
 from rinkwise.sources.tables import table_path
 
-# Keys whose uniqueness the data-quality report checks (as the source's DDL states them).
+# Keys whose uniqueness the data-quality report checks, as the table definitions state them.
 CONSTRAINT_KEYS: dict[str, list[str]] = {
     "shots": ["season_uid", "season_type", "game_uid", "sequence"],
     "blocks": ["season_uid", "season_type", "game_uid", "sequence"],
