@@ -27,6 +27,7 @@ def evaluation_frame(current_shots: DataFrame) -> DataFrame:
         "team_uid",
         "athlete_uid",
         "shot",
+        "danger",
     )
 
 

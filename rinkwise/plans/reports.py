@@ -370,3 +370,19 @@ def export_season_report_csv(
 def current_shots(spark: SparkSession, root: str) -> DataFrame:
     """Current shot rows (latest version per event key)."""
     return current_rows(Tables(spark, root).raw("shots"), "shots")
+
+
+def danger_goal_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Goal rate and mean stored score per feed danger label (HD, MD, LD, null).
+
+    The feed labels shots high, medium or low danger by its own rule; this
+    compares that label with what happened and with the stored scores, over
+    the shots the reports judge.
+    """
+    return _evaluation(spark, root).groupBy("danger").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("goal").cast("long").alias("goals"),
+        (F.sum("goal") / F.count(F.lit(1))).alias("goal_rate"),
+        F.avg("prediction").alias("mean_probability"),
+        F.count_if(F.col("prediction").isNotNull()).alias("scored"),
+    )
