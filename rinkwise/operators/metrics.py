@@ -199,8 +199,9 @@ def binned_auc(
     )
     return agg.filter((F.col("goals") > 0) & (F.col("others") > 0)).select(
         *group,
-        (F.col("_wins") / (F.col("goals").cast(RANK_DECIMAL) * F.col("others"))).cast(
-            "double"
+        (
+            F.col("_wins").cast("double")
+            / (F.col("goals").cast("double") * F.col("others").cast("double"))
         ).alias("auc"),
         "goals",
         "others",
