@@ -1,0 +1,263 @@
+-- Rows and nulls per feature and scope in the model input (80 rows).
+WITH f AS (
+WITH cur_shots AS (
+  SELECT * FROM shots
+  QUALIFY row_number() OVER (PARTITION BY season_uid, season_type, game_uid, sequence
+                             ORDER BY modified_timestamp DESC) = 1
+), cur_faceoffs AS (
+  SELECT * FROM faceoffs
+  QUALIFY row_number() OVER (PARTITION BY season_uid, season_type, game_uid, sequence, athlete_uid
+                             ORDER BY modified_timestamp DESC) = 1
+), cur_hits AS (
+  SELECT * FROM hits
+  QUALIFY row_number() OVER (PARTITION BY season_uid, season_type, game_uid, sequence, athlete_uid
+                             ORDER BY modified_timestamp DESC) = 1
+), cur_possessions AS (
+  SELECT * FROM possessions
+  QUALIFY row_number() OVER (PARTITION BY season_uid, season_type, game_uid, sequence, athlete_uid
+                             ORDER BY modified_timestamp DESC) = 1
+), timeline AS (
+  SELECT DISTINCT season_uid, season_type, game_uid, period_number,
+    TRY_CAST(split_part(time_elapsed, ':', 1) AS INTEGER) * 60
+      + TRY_CAST(split_part(time_elapsed, ':', 2) AS INTEGER) AS time_elapsed,
+    sequence, 'faceoff' AS event_type, zone, x, y, FALSE AS is_shot,
+    NULL::VARCHAR AS strength, NULL::VARCHAR AS shot, NULL::BIGINT AS athlete_uid
+  FROM cur_faceoffs
+  UNION ALL
+  SELECT DISTINCT season_uid, season_type, game_uid, period_number,
+    TRY_CAST(split_part(time_elapsed, ':', 1) AS INTEGER) * 60
+      + TRY_CAST(split_part(time_elapsed, ':', 2) AS INTEGER),
+    sequence, 'hit', zone, x, y, FALSE, NULL, NULL, NULL
+  FROM cur_hits
+  UNION ALL
+  SELECT season_uid, season_type, game_uid, period_number,
+    TRY_CAST(split_part(time_elapsed, ':', 1) AS INTEGER) * 60
+      + TRY_CAST(split_part(time_elapsed, ':', 2) AS INTEGER),
+    sequence, class, zone, x, y, FALSE, NULL, NULL, NULL
+  FROM cur_possessions
+  UNION ALL
+  SELECT season_uid, season_type, game_uid, period_number,
+    TRY_CAST(split_part(time_elapsed, ':', 1) AS INTEGER) * 60
+      + TRY_CAST(split_part(time_elapsed, ':', 2) AS INTEGER),
+    sequence, class, zone, x, y, TRUE, strength, shot, athlete_uid
+  FROM cur_shots
+), context AS (
+  SELECT *,
+    lag(time_elapsed) OVER w AS prev_time_elapsed,
+    lag(event_type) OVER w AS prev_event_type,
+    lag(zone) OVER w AS prev_zone,
+    lag(x) OVER w AS prev_x,
+    lag(y) OVER w AS prev_y
+  FROM timeline
+  WINDOW w AS (PARTITION BY season_uid, season_type, game_uid, period_number
+               ORDER BY sequence, event_type NULLS LAST, zone NULLS LAST, x NULLS LAST,
+                        y NULLS LAST, time_elapsed NULLS LAST)
+), rows AS (
+  SELECT c.*, b.handedness,
+    c.time_elapsed - c.prev_time_elapsed AS dt,
+    sqrt((c.x - 89) * (c.x - 89) + c.y * c.y) AS d,
+    sqrt((c.prev_x - 89) * (c.prev_x - 89) + c.prev_y * c.prev_y) AS pd,
+    sqrt((c.x - c.prev_x) * (c.x - c.prev_x) + (c.y - c.prev_y) * (c.y - c.prev_y)) AS ed
+  FROM context c JOIN bios b ON c.athlete_uid = b.athlete_uid
+  WHERE c.is_shot AND c.event_type IN ('goal', 'shot-on-goal', 'missed-shot') AND c.shot IS NOT NULL
+    AND c.strength IS NOT NULL AND c.strength <> ''
+), angled AS (
+  SELECT *,
+    degrees(acos(round(((x - 89) * (prev_x - 89) + y * prev_y) / nullif(d * pd, 0), 5))) AS ea
+  FROM rows
+)
+SELECT
+  season_uid, season_type, game_uid, sequence,
+  TRY_CAST(substr(strength, 2, 1) AS INTEGER) - TRY_CAST(substr(strength, 3, 1) AS INTEGER) AS advantage,
+  TRY_CAST(substr(strength, 2, 1) AS INTEGER) + TRY_CAST(substr(strength, 3, 1) AS INTEGER) AS total,
+  CASE WHEN zone = 'OZ' AND handedness = 'R' AND y > 0 THEN 1
+       WHEN zone = 'OZ' AND handedness = 'L' AND y < 0 THEN 1 ELSE 0 END AS offwing,
+  1 - TRY_CAST(substr(strength, 4, 1) AS INTEGER) AS empty_net,
+  CASE WHEN x >= 89 THEN 1 ELSE 0 END AS behind_net,
+  CASE WHEN shot = 'backhand' THEN 1 WHEN shot IN ('snap', 'wrist') THEN 2
+       WHEN shot = 'slap' THEN 3 WHEN shot IN ('tip-in', 'deflected') THEN 4
+       WHEN shot = 'wrap-around' THEN 5 WHEN shot = 'poke' THEN 6 WHEN shot = 'cradle' THEN 7
+       WHEN shot = 'between-legs' THEN 8 WHEN shot = 'bat' THEN 9 END AS shot,
+  d AS shot_distance,
+  degrees(acos(round(abs(y) / nullif(d, 0), 5))) AS shot_angle,
+  ed AS event_distance,
+  ea AS event_angle,
+  CASE WHEN dt = 0 THEN ed / 0.5 ELSE ed / dt END AS distance_roc,
+  CASE WHEN dt = 0 THEN ea / 0.5 WHEN dt <= 3 THEN ea / dt ELSE 0 END AS angle_roc,
+  CASE WHEN prev_event_type IN ('shot-on-goal', 'missed-shot', 'blocked-shot') AND dt <= 3 THEN 1 ELSE 0 END AS rebound,
+  CASE WHEN (prev_zone = 'NZ' AND dt <= 3) OR (prev_zone = 'DZ' AND dt <= 5) THEN 1 ELSE 0 END AS rush,
+  CASE WHEN prev_event_type = 'faceoff' THEN 1 WHEN prev_event_type = 'giveaway' THEN 2
+       WHEN prev_event_type = 'takeaway' THEN 3 WHEN prev_event_type = 'hit' THEN 4
+       WHEN prev_event_type = 'blocked-shot' THEN 5 WHEN prev_event_type = 'missed-shot' THEN 6
+       WHEN prev_event_type = 'shot-on-goal' THEN 7 END AS prev_event,
+  CASE WHEN prev_x >= 89 AND x < 89 THEN 1 ELSE 0 END AS x_flip,
+  CASE WHEN sign(prev_y) <> sign(y) THEN 1 ELSE 0 END AS y_flip,
+  dt AS time_change,
+  abs(x - prev_x) AS x_change,
+  abs(y - prev_y) AS y_change,
+  CASE WHEN event_type = 'goal' THEN 1 ELSE 0 END AS goal
+FROM angled
+), cur AS (
+  SELECT * FROM shots
+  QUALIFY row_number() OVER (PARTITION BY season_uid, season_type, game_uid, sequence
+                             ORDER BY modified_timestamp DESC) = 1
+)
+  SELECT 'all' AS scope, 'advantage' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.advantage IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE TRUE
+  UNION ALL
+  SELECT 'all' AS scope, 'total' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.total IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE TRUE
+  UNION ALL
+  SELECT 'all' AS scope, 'offwing' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.offwing IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE TRUE
+  UNION ALL
+  SELECT 'all' AS scope, 'empty_net' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.empty_net IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE TRUE
+  UNION ALL
+  SELECT 'all' AS scope, 'behind_net' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.behind_net IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE TRUE
+  UNION ALL
+  SELECT 'all' AS scope, 'shot' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.shot IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE TRUE
+  UNION ALL
+  SELECT 'all' AS scope, 'shot_distance' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.shot_distance IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE TRUE
+  UNION ALL
+  SELECT 'all' AS scope, 'shot_angle' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.shot_angle IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE TRUE
+  UNION ALL
+  SELECT 'all' AS scope, 'event_distance' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.event_distance IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE TRUE
+  UNION ALL
+  SELECT 'all' AS scope, 'event_angle' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.event_angle IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE TRUE
+  UNION ALL
+  SELECT 'all' AS scope, 'distance_roc' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.distance_roc IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE TRUE
+  UNION ALL
+  SELECT 'all' AS scope, 'angle_roc' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.angle_roc IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE TRUE
+  UNION ALL
+  SELECT 'all' AS scope, 'rebound' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.rebound IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE TRUE
+  UNION ALL
+  SELECT 'all' AS scope, 'rush' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.rush IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE TRUE
+  UNION ALL
+  SELECT 'all' AS scope, 'prev_event' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.prev_event IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE TRUE
+  UNION ALL
+  SELECT 'all' AS scope, 'x_flip' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.x_flip IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE TRUE
+  UNION ALL
+  SELECT 'all' AS scope, 'y_flip' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.y_flip IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE TRUE
+  UNION ALL
+  SELECT 'all' AS scope, 'time_change' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.time_change IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE TRUE
+  UNION ALL
+  SELECT 'all' AS scope, 'x_change' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.x_change IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE TRUE
+  UNION ALL
+  SELECT 'all' AS scope, 'y_change' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.y_change IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE TRUE
+  UNION ALL
+  SELECT 'fs' AS scope, 'advantage' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.advantage IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE c.strength = '1551'
+  UNION ALL
+  SELECT 'fs' AS scope, 'total' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.total IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE c.strength = '1551'
+  UNION ALL
+  SELECT 'fs' AS scope, 'offwing' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.offwing IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE c.strength = '1551'
+  UNION ALL
+  SELECT 'fs' AS scope, 'empty_net' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.empty_net IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE c.strength = '1551'
+  UNION ALL
+  SELECT 'fs' AS scope, 'behind_net' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.behind_net IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE c.strength = '1551'
+  UNION ALL
+  SELECT 'fs' AS scope, 'shot' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.shot IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE c.strength = '1551'
+  UNION ALL
+  SELECT 'fs' AS scope, 'shot_distance' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.shot_distance IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE c.strength = '1551'
+  UNION ALL
+  SELECT 'fs' AS scope, 'shot_angle' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.shot_angle IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE c.strength = '1551'
+  UNION ALL
+  SELECT 'fs' AS scope, 'event_distance' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.event_distance IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE c.strength = '1551'
+  UNION ALL
+  SELECT 'fs' AS scope, 'event_angle' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.event_angle IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE c.strength = '1551'
+  UNION ALL
+  SELECT 'fs' AS scope, 'distance_roc' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.distance_roc IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE c.strength = '1551'
+  UNION ALL
+  SELECT 'fs' AS scope, 'angle_roc' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.angle_roc IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE c.strength = '1551'
+  UNION ALL
+  SELECT 'fs' AS scope, 'rebound' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.rebound IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE c.strength = '1551'
+  UNION ALL
+  SELECT 'fs' AS scope, 'rush' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.rush IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE c.strength = '1551'
+  UNION ALL
+  SELECT 'fs' AS scope, 'prev_event' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.prev_event IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE c.strength = '1551'
+  UNION ALL
+  SELECT 'fs' AS scope, 'x_flip' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.x_flip IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE c.strength = '1551'
+  UNION ALL
+  SELECT 'fs' AS scope, 'y_flip' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.y_flip IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE c.strength = '1551'
+  UNION ALL
+  SELECT 'fs' AS scope, 'time_change' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.time_change IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE c.strength = '1551'
+  UNION ALL
+  SELECT 'fs' AS scope, 'x_change' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.x_change IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE c.strength = '1551'
+  UNION ALL
+  SELECT 'fs' AS scope, 'y_change' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.y_change IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE c.strength = '1551'
+  UNION ALL
+  SELECT 'st' AS scope, 'advantage' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.advantage IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '1' AND c.strength <> '1551'
+  UNION ALL
+  SELECT 'st' AS scope, 'total' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.total IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '1' AND c.strength <> '1551'
+  UNION ALL
+  SELECT 'st' AS scope, 'offwing' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.offwing IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '1' AND c.strength <> '1551'
+  UNION ALL
+  SELECT 'st' AS scope, 'empty_net' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.empty_net IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '1' AND c.strength <> '1551'
+  UNION ALL
+  SELECT 'st' AS scope, 'behind_net' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.behind_net IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '1' AND c.strength <> '1551'
+  UNION ALL
+  SELECT 'st' AS scope, 'shot' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.shot IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '1' AND c.strength <> '1551'
+  UNION ALL
+  SELECT 'st' AS scope, 'shot_distance' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.shot_distance IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '1' AND c.strength <> '1551'
+  UNION ALL
+  SELECT 'st' AS scope, 'shot_angle' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.shot_angle IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '1' AND c.strength <> '1551'
+  UNION ALL
+  SELECT 'st' AS scope, 'event_distance' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.event_distance IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '1' AND c.strength <> '1551'
+  UNION ALL
+  SELECT 'st' AS scope, 'event_angle' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.event_angle IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '1' AND c.strength <> '1551'
+  UNION ALL
+  SELECT 'st' AS scope, 'distance_roc' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.distance_roc IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '1' AND c.strength <> '1551'
+  UNION ALL
+  SELECT 'st' AS scope, 'angle_roc' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.angle_roc IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '1' AND c.strength <> '1551'
+  UNION ALL
+  SELECT 'st' AS scope, 'rebound' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.rebound IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '1' AND c.strength <> '1551'
+  UNION ALL
+  SELECT 'st' AS scope, 'rush' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.rush IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '1' AND c.strength <> '1551'
+  UNION ALL
+  SELECT 'st' AS scope, 'prev_event' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.prev_event IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '1' AND c.strength <> '1551'
+  UNION ALL
+  SELECT 'st' AS scope, 'x_flip' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.x_flip IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '1' AND c.strength <> '1551'
+  UNION ALL
+  SELECT 'st' AS scope, 'y_flip' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.y_flip IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '1' AND c.strength <> '1551'
+  UNION ALL
+  SELECT 'st' AS scope, 'time_change' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.time_change IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '1' AND c.strength <> '1551'
+  UNION ALL
+  SELECT 'st' AS scope, 'x_change' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.x_change IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '1' AND c.strength <> '1551'
+  UNION ALL
+  SELECT 'st' AS scope, 'y_change' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.y_change IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '1' AND c.strength <> '1551'
+  UNION ALL
+  SELECT 'en' AS scope, 'advantage' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.advantage IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '0'
+  UNION ALL
+  SELECT 'en' AS scope, 'total' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.total IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '0'
+  UNION ALL
+  SELECT 'en' AS scope, 'offwing' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.offwing IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '0'
+  UNION ALL
+  SELECT 'en' AS scope, 'empty_net' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.empty_net IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '0'
+  UNION ALL
+  SELECT 'en' AS scope, 'behind_net' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.behind_net IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '0'
+  UNION ALL
+  SELECT 'en' AS scope, 'shot' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.shot IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '0'
+  UNION ALL
+  SELECT 'en' AS scope, 'shot_distance' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.shot_distance IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '0'
+  UNION ALL
+  SELECT 'en' AS scope, 'shot_angle' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.shot_angle IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '0'
+  UNION ALL
+  SELECT 'en' AS scope, 'event_distance' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.event_distance IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '0'
+  UNION ALL
+  SELECT 'en' AS scope, 'event_angle' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.event_angle IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '0'
+  UNION ALL
+  SELECT 'en' AS scope, 'distance_roc' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.distance_roc IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '0'
+  UNION ALL
+  SELECT 'en' AS scope, 'angle_roc' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.angle_roc IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '0'
+  UNION ALL
+  SELECT 'en' AS scope, 'rebound' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.rebound IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '0'
+  UNION ALL
+  SELECT 'en' AS scope, 'rush' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.rush IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '0'
+  UNION ALL
+  SELECT 'en' AS scope, 'prev_event' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.prev_event IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '0'
+  UNION ALL
+  SELECT 'en' AS scope, 'x_flip' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.x_flip IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '0'
+  UNION ALL
+  SELECT 'en' AS scope, 'y_flip' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.y_flip IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '0'
+  UNION ALL
+  SELECT 'en' AS scope, 'time_change' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.time_change IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '0'
+  UNION ALL
+  SELECT 'en' AS scope, 'x_change' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.x_change IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '0'
+  UNION ALL
+  SELECT 'en' AS scope, 'y_change' AS feature, count(*) AS rows, count(*) FILTER (WHERE f.y_change IS NULL) AS nulls FROM f JOIN cur c USING (season_uid, season_type, game_uid, sequence) WHERE substr(c.strength, 4, 1) = '0'
