@@ -3,18 +3,19 @@
 All four are computed from one aggregation per (group, distinct score): the
 row count ``n``, the goal count ``g`` and the exact decimal sum of scores.
 Ranking whole groups row by row would put a season (or, pooled, the whole
-table) into one task. Instead the rank sum is built in two levels:
+table) into one task. Instead the rank sum is a distributed prefix sum:
 
-1. cells of distinct scores are bucketed by ``floor(score * 2**20)`` and a
-   running count inside each (group, bucket) gives each score its number of
-   lower-scored rows within the bucket;
-2. a running count over the buckets of a group (at most 2**20 + 1 rows per
-   group, whatever the data size) gives each bucket its offset.
+1. the distinct-score cells are range-partitioned on (group, score), with
+   bounds Spark samples so that partitions stay balanced however the scores
+   are distributed, and a running count inside each (partition, group) gives
+   each score its number of lower-scored rows in that partition;
+2. a running count over the partitions of a group (a table of at most
+   groups x partitions rows) gives each partition its offset.
 
 With ``b`` rows scored below a cell, the goals' rank sum is
 ``sum(g * (b + 1))`` when ties take the lowest rank and
 ``sum(g * (b + (n + 1) / 2))`` when ties share the mean rank. Unscored rows rank
-after every score, as one last bucket.
+after every score (nulls sort last).
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Scores are bucketed into this many equal-width cells before ranking.
+# Equal-width score bins of the approximate AUC.
 BUCKETS = 1 << 20
 # Probability floor inside the logarithm of the log loss.
 EPSILON = 1e-15
@@ -33,13 +34,6 @@ RANK_DECIMAL = "decimal(38,1)"
 METRIC_COLUMNS = ["difference", "calibration", "logloss", "auc"]
 
 
-def _bucket(p: Column) -> Column:
-    clipped = F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0))
-    return F.when(p.isNull(), F.lit(BUCKETS + 1).cast("long")).otherwise(
-        F.floor(clipped * BUCKETS).cast("long")
-    )
-
-
 def score_cells(df: DataFrame, group: list[str], score: str, label: str) -> DataFrame:
     """Rows collapsed to one per (group, distinct score) with counts and sums.
 
@@ -58,15 +52,16 @@ def score_cells(df: DataFrame, group: list[str], score: str, label: str) -> Data
 
 def rank_sums(cells: DataFrame, group: list[str], score: str) -> DataFrame:
     """Per group: rows, goals, score sum, loss sum and the two rank sums of goals."""
-    c = cells.withColumn("_bucket", _bucket(F.col(score)))
-    within = Window.partitionBy(*group, "_bucket").orderBy(F.col(score).asc_nulls_last())
+    order = [F.col(g).asc_nulls_last() for g in group] + [F.col(score).asc_nulls_last()]
+    c = cells.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    within = Window.partitionBy("_part", *group).orderBy(F.col(score).asc_nulls_last())
     below = F.coalesce(
         F.sum("_n").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     ).cast(RANK_DECIMAL)
     c = c.withColumn("_below", below)
     g = F.col("_g").cast(RANK_DECIMAL)
     n = F.col("_n").cast(RANK_DECIMAL)
-    per_bucket = c.groupBy(*group, "_bucket").agg(
+    per_part = c.groupBy(*group, "_part").agg(
         F.sum("_n").alias("_bn"),
         F.sum("_g").alias("_bg"),
         F.sum("_sp").alias("_bsp"),
@@ -74,11 +69,11 @@ def rank_sums(cells: DataFrame, group: list[str], score: str) -> DataFrame:
         F.sum(g * (F.col("_below") + 1)).alias("_r_min"),
         F.sum(g * (F.col("_below") + (n + 1) / 2)).alias("_r_mid"),
     )
-    across = Window.partitionBy(*group).orderBy("_bucket")
+    across = Window.partitionBy(*group).orderBy("_part")
     offset = F.coalesce(
         F.sum("_bn").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     ).cast(RANK_DECIMAL)
-    shifted = per_bucket.withColumn("_offset", offset)
+    shifted = per_part.withColumn("_offset", offset)
     bg = F.col("_bg").cast(RANK_DECIMAL)
     return shifted.groupBy(*group).agg(
         F.sum("_bn").cast("long").alias("rows"),
