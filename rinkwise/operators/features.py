@@ -149,9 +149,12 @@ def shot_context(
     hits: DataFrame,
     possessions: DataFrame,
     games: DataFrame | None = None,
+    collapse_copies: bool = False,
 ) -> DataFrame:
     """Current shot rows of the timeline with their previous event attached."""
-    tl = with_previous_event(timeline_rows(shots, faceoffs, hits, possessions, games))
+    tl = with_previous_event(
+        timeline_rows(shots, faceoffs, hits, possessions, games, collapse_copies)
+    )
     return tl.filter(F.col("is_shot"))
 
 
@@ -186,12 +189,14 @@ def shot_features(
     bios: DataFrame,
     scope: str | None = None,
     games: DataFrame | None = None,
+    collapse_copies: bool = False,
 ) -> DataFrame:
     """One row per model-eligible shot: event key, twenty features and the goal label.
 
     Inputs are the landed tables; versions are folded inside. ``games`` (a
-    DataFrame with ``game_uid``) limits the work to those games.
+    DataFrame with ``game_uid``) limits the work to those games;
+    ``collapse_copies`` drops resends before shuffling (see the timeline).
     """
     scope_filter(scope)
-    context = shot_context(shots, faceoffs, hits, possessions, games)
+    context = shot_context(shots, faceoffs, hits, possessions, games, collapse_copies)
     return compute_features(eligible_context(context, bios, scope))

@@ -63,8 +63,23 @@ def _project(df: DataFrame, event_type) -> DataFrame:
     )
 
 
-def _current(df: DataFrame, table: str, games: DataFrame | None) -> DataFrame:
-    return current_rows(by_game(restrict_to_games(df, games)), table)
+def _current(
+    df: DataFrame, table: str, games: DataFrame | None, collapse_copies: bool = False
+) -> DataFrame:
+    """Current rows of one event table, hash-partitioned by game.
+
+    By default the table is shuffled once, by game, and versions are folded
+    inside those partitions. With ``collapse_copies`` versions are folded
+    first, under an exchange on the full key that Spark precedes with a
+    partial per-key limit, so resends and superseded versions are dropped
+    before any row moves; the folded rows are then shuffled by game. That is
+    one more shuffle, worth it only when copies make up a large share of the
+    feed.
+    """
+    rows = restrict_to_games(df, games)
+    if collapse_copies:
+        return by_game(current_rows(rows, table))
+    return current_rows(by_game(rows), table)
 
 
 def timeline_rows(
@@ -73,6 +88,7 @@ def timeline_rows(
     hits: DataFrame,
     possessions: DataFrame,
     games: DataFrame | None = None,
+    collapse_copies: bool = False,
 ) -> DataFrame:
     """Bag union of the four event tables from landed rows, with shot attributes.
 
@@ -82,10 +98,11 @@ def timeline_rows(
     ``strength``, ``shot``, ``class``, ``athlete_uid`` and ``goal_probability``
     and are flagged by ``is_shot``; other rows have nulls there.
     """
-    fo = _project(_current(faceoffs, "faceoffs", games), F.lit("faceoff")).distinct()
-    ht = _project(_current(hits, "hits", games), F.lit("hit")).distinct()
-    ps = _project(_current(possessions, "possessions", games), F.col("class"))
-    cur_shots = _current(shots, "shots", games)
+    fo = _project(_current(faceoffs, "faceoffs", games, collapse_copies), F.lit("faceoff"))
+    fo = fo.distinct()
+    ht = _project(_current(hits, "hits", games, collapse_copies), F.lit("hit")).distinct()
+    ps = _project(_current(possessions, "possessions", games, collapse_copies), F.col("class"))
+    cur_shots = _current(shots, "shots", games, collapse_copies)
     sh = cur_shots.select(
         *[c for c in TIMELINE_COLUMNS if c not in ("time_elapsed", "event_type")],
         clock_seconds("time_elapsed").alias("time_elapsed"),

@@ -116,3 +116,16 @@ def test_feature_columns_and_types(spark, data_dir):
     types = dict(df.dtypes)
     assert types["season_uid"] == "bigint" and types["sequence"] == "int"
     assert types["shot_distance"] == "double" and types["rebound"] == "int"
+
+
+def test_collapsing_copies_first_gives_the_same_rows(spark, data_dir):
+    from rinkwise.operators.features import shot_features
+    from rinkwise.sources.tables import Tables
+
+    t = Tables(spark, f"{data_dir}/odd")
+    args = [t.raw(n) for n in ("shots", "faceoffs", "hits", "possessions", "bios")]
+    a = shot_features(*args).toPandas()
+    b = shot_features(*args, collapse_copies=True)
+    plan = b._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") >= 8  # a partial and a final limit per event table
+    frames_equal(a, b.toPandas(), KEY, tol=0)
