@@ -1,0 +1 @@
+"""Goal-probability model and the training and scoring jobs."""
