@@ -8,6 +8,7 @@ from rinkwise.plans import quality
 from rinkwise.sources.schemas import EVENT_KEY, SCHEMAS
 
 KEY = ["season_uid", "season_type", "game_uid", "sequence"]
+# Batches, keys and audit values built in these tests are made up for them.
 
 
 def test_latest_version_wins_and_fold_is_idempotent(spark, data_dir):

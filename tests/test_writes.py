@@ -8,6 +8,7 @@ from rinkwise.operators import runlog, writes
 from rinkwise.plans import maintenance
 
 UTC = dt.timezone.utc
+# Batches, keys and audit values built in these tests are made up for them.
 NOW = dt.datetime(2024, 7, 1, tzinfo=UTC)
 OLD = dt.datetime(2024, 1, 1, tzinfo=UTC)
 SCHEMA = ("k long, v double, created_source string, created_timestamp timestamp, "
