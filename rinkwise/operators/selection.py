@@ -91,6 +91,7 @@ def decay_sample(
     )
     offsets = (
         buckets.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+        # One quota row per season: small whatever the data size.
         .join(F.broadcast(quotas.select("season_uid", "recency", "quota")), "season_uid")
         .withColumn("_need", F.col("quota") - F.col("_before"))
         .filter(F.col("_need") > 0)
