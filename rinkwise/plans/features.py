@@ -38,10 +38,15 @@ def shot_features(
     root: str,
     scope: str | None = None,
     games: DataFrame | None = None,
+    collapse_copies: bool = False,
 ) -> DataFrame:
-    """One row per model-eligible shot: event key, twenty features and goal label."""
+    """One row per model-eligible shot: event key, twenty features and goal label.
+
+    ``collapse_copies`` folds versions before the shuffle by game, for feeds
+    where resent copies make up a large share of the rows.
+    """
     t = Tables(spark, root)
-    return feat.shot_features(*_event_tables(t), t.raw("bios"), scope, games)
+    return feat.shot_features(*_event_tables(t), t.raw("bios"), scope, games, collapse_copies)
 
 
 def _partial_features(
