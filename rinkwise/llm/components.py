@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkwise.llm.storage import saved
-
-
-def _hook(pairs: DataFrame) -> DataFrame:
-    """Pairs (node, other) with the smallest id among the node and its others."""
-    least = pairs.groupBy("node").agg(F.min("other").alias("least"))
-    return pairs.join(least, "node").withColumn("least", F.least("node", "least"))
+from rinkwise.llm.storage import BROADCAST_ROWS, saved
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,31 +18,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = edges.columns
     edges = saved(
-        edges.where(F.col(a) != F.col(b))
-        .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
-        .distinct(),
-        "edges",
+        edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")), "edges"
     )
+    few = edges.count() <= BROADCAST_ROWS
+
+    def hook(pairs: DataFrame) -> DataFrame:
+        """The pairs with the smallest id among each node and its others."""
+        least = pairs.groupBy("node").agg(F.min("other").alias("least"))
+        return pairs.join(F.broadcast(least) if few else least, "node").withColumn("least", F.least("node", "least"))
+
     before = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
-            return edges.select("node", F.col("other").alias("component")).union(
-                edges.select("other", "other").distinct()
-            )
+            return edges.union(edges.select("other", "other")).groupBy("node").agg(F.min("other").alias("component"))
         before = state
-        both = edges.union(edges.select("other", "node"))
-        large = (
-            _hook(both)
-            .where("other > node AND other != least")
-            .select(F.col("other").alias("node"), F.col("least").alias("other"))
-            .distinct()
-        )
-        small = _hook(large)
-        edges = saved(
-            small.where("other != least")
-            .select(F.col("other").alias("node"), F.col("least").alias("other"))
-            .union(small.select("node", "least"))
-            .distinct(),
-            "edges",
-        )
+        large = hook(edges.union(edges.select("other", "node"))).where("other > node")
+        large = large.select(F.col("other").alias("node"), F.col("least").alias("other"))
+        small = hook(large)
+        hung = small.where("other != least").select(F.col("other").alias("node"), F.col("least").alias("other"))
+        edges = saved(hung.union(small.select("node", "least")).distinct(), "edges")

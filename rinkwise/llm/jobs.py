@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkwise.llm.language_codes import fit_language_codes
+from rinkwise.llm.language_model import score_texts
+from rinkwise.llm.licenses import license_notices
 from rinkwise.llm.line_quality import fit_line_quality
 from rinkwise.llm.mixing import mix_documents
 from rinkwise.llm.near_duplicates import near_duplicates
@@ -71,3 +73,15 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
 def document_batches(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place in length buckets and token-budget batches."""
     return pack_documents(_read(spark, root, "documents"), word_count("text"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Every known license notice in the documents, with its place and coverage."""
+    return license_notices(_read(spark, root, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under single words and under the pair model; fold 1 of 5 is held out."""
+    return score_texts(_read(spark, root, "documents"), fold(5) != 1).select(
+        "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkwise.llm.components import connected_components
@@ -71,12 +71,11 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
                     batch.column(0).slice(row, len(sets)),
                     pa.array([len(one) for one in sets], pa.int64()),
                     pa.array([hashlib.blake2b(one.tobytes(), digest_size=16).digest() for one in sets], pa.binary()),
-                    binary_column(bins.astype(np.uint8).ravel(), np.arange(len(sets) + 1) * BINS),
                     pa.ListArray.from_arrays(
                         np.arange(len(sets) + 1, dtype=np.int32) * (BINS // BAND), bands.view(np.int64).ravel()
                     ),
                 ],
-                ["doc_id", "n_shingles", "digest", "signature", "bands"],
+                ["doc_id", "n_shingles", "digest", "bands"],
             )
             row += len(sets)
 
@@ -106,23 +105,7 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays(batch.columns[:2], ["hub", "doc_id"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _promising(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Drop pairs whose signatures lie five standard deviations below the wanted similarity."""
-    wanted = percent / 100
-    for batch in batches:
-        if not len(batch):
-            continue
-        a, b = (
-            np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, BINS) for k in (2, 3)
-        )
-        size = np.minimum(batch.column(4).to_numpy(), BINS)
-        least = wanted - 5 * np.sqrt(wanted * (1 - wanted) / size)
-        yield pa.RecordBatch.from_arrays(batch.columns[:2], ["hub", "doc_id"]).filter(
-            pa.array((a == b).mean(axis=1) >= least)
-        )
-
-
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, rounds: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles are at least ``percent`` percent alike.
 
     ``docs`` has doc_id and text; other columns are ignored. Returns one row per
@@ -131,53 +114,52 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, rounds:
     null, empty or blank has no shingles and is linked with nothing; a text of
     fewer words is one shingle. Repeated rows come back repeated.
 
-    Equal sets are merged first. In the first round a bucket's hub is the member
-    that shares the most buckets with others, usually the original of a group of
-    edited copies. Later rounds draw another hub for each bucket and compare it
-    with members that are still in other groups, until a round finds no link or
-    ``rounds`` are over.
+    Equal sets are merged first. A bucket's first hub is the member that shares
+    the most buckets with others, usually the original of a group of edited
+    copies. A second hub, drawn at random for each bucket, is compared with those
+    members that the first hubs left in other groups.
     """
+    kind = docs.schema["doc_id"].dataType.simpleString()
     signed = saved(
         docs.select("doc_id", "text").mapInArrow(
             lambda batches: _sign(batches, width),
-            f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, digest binary, "
-            "signature binary, bands array<long>",
+            f"doc_id {kind}, n_shingles long, digest binary, bands array<long>",
         ),
         "signatures",
     )
-    classes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    classes = saved(classes.where("doc_id IS NOT NULL"), "classes")
-    single = signed.join(classes, ["digest", "doc_id"], "left_semi").dropDuplicates(["doc_id"])
-    single = saved(single.select("doc_id", "n_shingles", "signature", "bands"), "distinct")
-
-    bands = single.select("doc_id", F.explode("bands").alias("band"))
+    classes = saved(
+        signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        .groupBy("digest")
+        .agg(F.min(F.struct("doc_id", "bands")).alias("first"))
+        .select("digest", "first.*"),
+        "classes",
+    )
+    bands = classes.select("doc_id", F.explode("bands").alias("band"))
     sizes = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    shared = saved(bands.join(sizes, "band"), "buckets")
-    links, grouped = None, None
-    for turn in range(rounds):
-        members = shared
-        if turn:
-            members = members.join(grouped, members.doc_id == grouped.node, "left").select(
-                "band", "doc_id", F.coalesce("component", "doc_id").alias("component")
-            )
-            order = F.struct(F.xxhash64("band", "doc_id", F.lit(turn)), "component", "doc_id")
-        else:
-            weight = shared.groupBy("doc_id").agg(F.sum("members").alias("weight"))
-            members = members.join(weight, "doc_id").withColumn("component", F.col("doc_id"))
-            order = F.struct("weight", "component", "doc_id")
-        hubs = members.groupBy("band").agg(F.max(order).alias("hub"))
-        pairs = (
-            members.join(hubs, "band")
-            .where("component != hub.component")
-            .select(F.col("hub.doc_id").alias("hub"), "doc_id")
-            .distinct()
-        )
-        found = _confirmed(docs, single, pairs, width, percent)
-        if turn and found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        grouped = saved(connected_components(links), "groups")
-
+    shared = saved(
+        bands.join(sizes, "band").withColumn("weight", F.sum("members").over(Window.partitionBy("doc_id"))), "buckets"
+    )
+    hubs = shared.groupBy("band").agg(
+        F.max(F.struct("weight", "doc_id")).alias("hub"),
+        F.max(F.struct(F.xxhash64("band", "doc_id").alias("draw"), "doc_id")).alias("other"),
+    )
+    stars = saved(
+        shared.join(hubs, "band")
+        .select(F.col("hub.doc_id").alias("hub"), F.col("other.doc_id").alias("other"), "doc_id")
+        .distinct(),
+        "stars",
+    )
+    links = _confirmed(docs, stars.select("hub", "doc_id"), width, percent)
+    group = links.union(links.select("hub", "hub")).groupBy("doc_id").agg(F.min("hub").alias("group"))
+    group = small_side(saved(group, "groups"))
+    rest = (
+        stars.join(group, "doc_id", "left")
+        .join(group.toDF("other", "other_group"), "other", "left")
+        .where(~F.coalesce("group", "doc_id").eqNullSafe(F.coalesce("other_group", "other")))
+        .select(F.col("other").alias("hub"), "doc_id")
+    )
+    links = links.union(_confirmed(docs, rest, width, percent))
+    grouped = small_side(saved(connected_components(links), "components"))
     groups = classes.join(grouped, classes.doc_id == grouped.node, "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component_id")
     )
@@ -189,24 +171,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, rounds:
     )
 
 
-def _confirmed(docs: DataFrame, single: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (hub, doc_id) whose whole texts are similar enough."""
+def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (hub, doc_id) whose full sets of shingles are similar enough."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    one = single.select("doc_id", "signature", F.col("n_shingles").alias("size"))
-    other = one.toDF("hub", "hub_signature", "hub_size")
-    pairs = saved(
-        pairs.join(one, "doc_id")
-        .join(other, "hub")
-        .where(F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * percent)
-        .select("hub", "doc_id", "signature", "hub_signature", F.least("size", "hub_size"))
-        .mapInArrow(lambda batches: _promising(batches, percent), f"hub {kind}, doc_id {kind}"),
-        "candidates",
-    )
-    named = saved(pairs.select("doc_id").union(pairs.select("hub")).distinct(), "compared")
+    pairs = saved(pairs.where("hub != doc_id").distinct(), "candidates")
+    named = pairs.select("doc_id").union(pairs.select("hub"))
     sets = (
         docs.select("doc_id", "text")
         .join(small_side(named), "doc_id", "left_semi")
-        .dropDuplicates(["doc_id"])
         .mapInArrow(lambda batches: _shingle_sets(batches, width), f"doc_id {kind}, shingles binary")
     )
     return saved(
