@@ -11,6 +11,7 @@ from rinkwise.llm.licenses import license_notices
 from rinkwise.llm.line_quality import fit_line_quality
 from rinkwise.llm.mixing import mix_documents
 from rinkwise.llm.near_duplicates import near_duplicates
+from rinkwise.llm.neighbours import nearest_vectors
 from rinkwise.llm.ordering import word_count
 from rinkwise.llm.packing import pack_documents
 from rinkwise.sources.tables import table_path
@@ -85,3 +86,10 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     return score_texts(_read(spark, root, "documents"), fold(5) != 1).select(
         "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every embedding whose id is divisible by 20."""
+    table = _read(spark, root, "embeddings")
+    queries = table.where(F.col("vec_id") % 20 == 0).select(F.col("vec_id").alias("query_id"))
+    return nearest_vectors(table, queries)
