@@ -30,6 +30,7 @@ EPSILON = 1e-15
 # Exact decimal type of summed scores.
 SCORE_DECIMAL = "decimal(38,17)"
 RANK_DECIMAL = "decimal(38,1)"
+PAIR_DECIMAL = "decimal(15,0)"
 
 METRIC_COLUMNS = ["difference", "calibration", "logloss", "auc"]
 
@@ -86,13 +87,18 @@ def rank_sums(cells: DataFrame, group: list[str], score: str) -> DataFrame:
 
 
 def _auc(rank_sum: Column, goals: Column, others: Column, exact: bool = True) -> Column:
-    """AUC from the goals' rank sum; decimal division when ``exact``, else double."""
-    pg = goals.cast(RANK_DECIMAL)
-    denom = pg * others.cast(RANK_DECIMAL)
-    num = rank_sum - pg * (pg + 1) / 2
-    if not exact:
-        num, denom = num.cast("double"), denom.cast("double")
-    return F.when(denom == 0, F.lit(None)).otherwise(num / F.nullif(denom, F.lit(0)))
+    """AUC from the goals' rank sum: rounded half up to 3 places if ``exact``, else a double.
+
+    The exact value comes from one whole-number division, so it is rounded once
+    and large counts do not cost places.
+    """
+    if exact:
+        pairs = goals.cast(PAIR_DECIMAL) * others.cast(PAIR_DECIMAL)
+        twice = (rank_sum * 2).cast("decimal(34,0)") - goals.cast(PAIR_DECIMAL) * (goals + 1).cast(PAIR_DECIMAL)
+        thousandths = F.call_function("div", twice.cast("decimal(34,0)") * 1000 + pairs, F.nullif(pairs * 2, F.lit(0)))
+        return thousandths / F.lit(1000).cast("decimal(4,0)")
+    pg = goals.cast("double")
+    return (rank_sum.cast("double") - pg * (pg + 1) / 2) / F.nullif(pg * others, F.lit(0.0))
 
 
 def quality_metrics(

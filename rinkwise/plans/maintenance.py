@@ -14,14 +14,6 @@ WRITE_COLUMNS = [*EVENT_KEY, "class", "goal_probability",
 
 # Configured queries: named SQL over the typed tables with named parameters.
 CONFIGURED_QUERIES = {
-    "candidate_games": (
-        "SELECT DISTINCT game_uid, season_uid FROM shots "
-        "WHERE class IN ('shot-on-goal', 'missed-shot', 'goal') AND shot IS NOT NULL "
-        "AND strength IS NOT NULL AND strength <> ''"
-    ),
-    "changed_games": (
-        "SELECT DISTINCT game_uid FROM shots WHERE modified_timestamp > :cursor"
-    ),
     "season_attempts": (
         "SELECT season_uid, count(*) AS attempts, count_if(class = 'goal') AS goals "
         "FROM shots WHERE season_type = :season_type GROUP BY season_uid"
@@ -42,13 +34,6 @@ def delete_postponed_games(spark: SparkSession, root: str) -> DataFrame:
     return delete_rows(target, batch, EVENT_KEY).table
 
 
-def register_views(spark: SparkSession, root: str) -> None:
-    """Register every typed table as a temporary view under its own name."""
-    t = Tables(spark, root)
-    for name in SCHEMAS:
-        t.raw(name).createOrReplaceTempView(name)
-
-
 def param_query(
     spark: SparkSession,
     root: str,
@@ -57,11 +42,14 @@ def param_query(
 ) -> DataFrame:
     """Run a configured query by name, or ad hoc SQL text, with named parameters.
 
-    Parameters are bound by Spark (``:name`` markers), never pasted into the
-    text.
+    The text sees every table under its own name with superseded versions folded
+    away. Parameters are bound by Spark (``:name`` markers), never pasted into the
+    text. The views live in a session of their own, so the caller's stay as they are.
     """
-    register_views(spark, root)
-    text = CONFIGURED_QUERIES.get(query, query)
+    own = spark.newSession()
+    tables = Tables(own, root)
+    for name in SCHEMAS:
+        tables.current(name).createOrReplaceTempView(name)
     if params is None and query == "season_attempts":
         params = {"season_type": 2}
-    return spark.sql(text, args=params or {})
+    return own.sql(CONFIGURED_QUERIES.get(query, query), args=params or {})

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NumericType
 
 from rinkwise.sources.schemas import (
     AUDIT_COLUMNS,
@@ -45,9 +46,10 @@ def typed_with_reason(raw: DataFrame, table: str) -> DataFrame:
         if field.name in present:
             src = F.col(field.name)
             typed = src.try_cast(field.dataType)
-            failures.append(
-                F.when(src.isNotNull() & typed.isNull(), F.lit(f"bad {field.name}"))
-            )
+            bad = src.isNotNull() & typed.isNull()
+            if isinstance(raw.schema[field.name].dataType, NumericType) and isinstance(field.dataType, IntegralType):
+                bad = bad | (typed.cast("double") != src.cast("double"))
+            failures.append(F.when(bad, F.lit(f"bad {field.name}")))
         else:
             typed = F.lit(None).cast(field.dataType)
         casts.append(typed.alias(field.name))

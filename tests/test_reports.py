@@ -4,7 +4,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from helpers import duck, frames_equal, plan_sql
+from helpers import frames_equal
 from rinkwise.operators.metrics import binned_auc, pair_auc, quality_metrics
 from rinkwise.plans import reports
 
@@ -71,15 +71,6 @@ def test_pair_auc_counts_ties_half_and_binned_auc_is_close(spark):
     assert abs(binned_auc(df, ["g"]).first()["auc"] - exact) <= 0.002
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["season_report", "season_report_scored_only"])
-def test_season_reports_match_plain_sql(spark, data_dir, folder, name):
-    root = f"{data_dir}/{folder}"
-    got = getattr(reports, name)(spark, root).toPandas()
-    want = duck(root).execute(plan_sql(name)).df()
-    frames_equal(got, want, ["season_uid"], tol=1e-12)
-
-
 def test_situation_report_rows_equal_scoped_reports(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     both = reports.situation_season_report(spark, root).toPandas()

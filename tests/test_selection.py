@@ -53,16 +53,14 @@ def test_bad_decay_is_rejected(spark):
         sel.sample_quota(_games(spark, {1: 1}), 1, 1.5)
 
 
-def test_changed_games_and_cursor_match_sql(spark, data_dir):
+def test_changed_games_follow_the_last_successful_run(spark, data_dir):
     root = f"{data_dir}/sf0.01"
-    con = duck(root)
+    runs = spark.read.parquet(f"{root}/logs.parquet").collect()
+    shots = spark.read.parquet(f"{root}/shots.parquet").select("game_uid", "modified_timestamp").collect()
     for scope, job in ((None, "score"), ("fs", "fs_score"), ("en", "en_score")):
-        got = {r["game_uid"] for r in plans.changed_games(spark, root, scope).collect()}
-        want = {r[0] for r in con.execute(
-            "SELECT DISTINCT game_uid FROM shots WHERE modified_timestamp > "
-            "coalesce((SELECT max(\"end\") FROM logs WHERE execution = ? AND status = 0), "
-            "'-infinity'::TIMESTAMPTZ)", [job]).fetchall()}
-        assert got == want
+        ends = [run["end"] for run in runs if run["execution"] == job and run["status"] == 0]
+        want = {shot["game_uid"] for shot in shots if not ends or shot["modified_timestamp"] > max(ends)}
+        assert {r["game_uid"] for r in plans.changed_games(spark, root, scope).collect()} == want
     cur = {r["execution"]: r["cursor"] for r in plans.run_cursor(spark, root).collect()}
     assert "score" in cur and "en_score" not in cur
 
