@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkwise.operators.writes import delete_rows
-from rinkwise.sources.schemas import EVENT_KEY, SCHEMAS
+from rinkwise.sources.schemas import EVENT_KEY, SCHEMAS, VERSION_KEYS
 from rinkwise.sources.tables import Tables
 
 WRITE_COLUMNS = [*EVENT_KEY, "class", "goal_probability",
@@ -49,7 +49,8 @@ def param_query(
     own = spark.newSession()
     tables = Tables(own, root)
     for name in SCHEMAS:
-        tables.current(name).createOrReplaceTempView(name)
+        table = tables.current(name) if name in VERSION_KEYS else tables.raw(name)
+        table.createOrReplaceTempView(name)
     if params is None and query == "season_attempts":
         params = {"season_type": 2}
     return own.sql(CONFIGURED_QUERIES.get(query, query), args=params or {})

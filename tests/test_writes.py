@@ -104,9 +104,13 @@ def test_delete_postponed_games(spark, data_dir):
     assert left.join(ppd.select("game_uid"), "game_uid", "left_semi").count() == 0
 
 
-def test_param_query_binds_parameters(spark, data_dir):
-    rows = maintenance.param_query(spark, f"{data_dir}/sf0.001", "season_attempts", {"season_type": 3})
-    assert rows.columns == ["season_uid", "attempts", "goals"]
+def test_param_query_binds_parameters_and_counts_each_shot_once(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    shots = spark.read.parquet(f"{root}/shots.parquet")
+    rows = maintenance.param_query(spark, root, "season_attempts", {"season_type": 3}).collect()
+    assert list(rows[0].asDict()) == ["season_uid", "attempts", "goals"]
+    keys = ["season_uid", "season_type", "game_uid", "sequence"]
+    attempts = lambda kind: shots.where(F.col("season_type") == kind).select(*keys).distinct().count()
+    assert sum(r["attempts"] for r in rows) == attempts(3)
     text = "SELECT count(*) AS n FROM shots WHERE season_type = :kind"
-    n = maintenance.param_query(spark, f"{data_dir}/sf0.001", text, {"kind": 2}).first()["n"]
-    assert n == spark.read.parquet(f"{data_dir}/sf0.001/shots.parquet").filter("season_type = 2").count()
+    assert maintenance.param_query(spark, root, text, {"kind": 2}).first()["n"] == attempts(2)
