@@ -107,10 +107,11 @@ def test_delete_postponed_games(spark, data_dir):
 def test_param_query_binds_parameters_and_counts_each_shot_once(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     shots = spark.read.parquet(f"{root}/shots.parquet")
-    rows = maintenance.param_query(spark, root, "season_attempts", {"season_type": 3}).collect()
-    assert list(rows[0].asDict()) == ["season_uid", "attempts", "goals"]
+    found = maintenance.param_query(spark, root, "season_attempts", {"season_type": 2})
+    assert found.columns == ["season_uid", "attempts", "goals"]
+    rows = found.collect()
     keys = ["season_uid", "season_type", "game_uid", "sequence"]
     attempts = lambda kind: shots.where(F.col("season_type") == kind).select(*keys).distinct().count()
-    assert sum(r["attempts"] for r in rows) == attempts(3)
+    assert sum(r["attempts"] for r in rows) == attempts(2) > 0
     text = "SELECT count(*) AS n FROM shots WHERE season_type = :kind"
     assert maintenance.param_query(spark, root, text, {"kind": 2}).first()["n"] == attempts(2)
