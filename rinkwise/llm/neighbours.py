@@ -18,7 +18,7 @@ from rinkwise.llm.storage import saved
 
 DEGREE = 32
 CELL = 4_096
-SLAB = 65_536
+SLAB = 16_384
 FORESTS = 10
 _GRAPH = "vec_id long, near array<long>, scores array<float>"
 
