@@ -20,22 +20,24 @@ from rinkwise.sources.schemas import VERSION_KEYS
 TIE_BREAK_TABLES = {"penalties"}
 
 
-def _latest_first(df: DataFrame, keys: list[str], tie_break: bool) -> list:
-    order = [F.col("modified_timestamp").desc_nulls_last()]
+def _latest_first(df: DataFrame, keys: list[str], tie_break: bool, by: str = "modified_timestamp") -> list:
+    order = [F.col(by).desc_nulls_last()]
     if tie_break:
-        rest = [c for c in df.columns if c not in keys and c != "modified_timestamp"]
+        rest = [c for c in df.columns if c not in keys and c != by]
         order += [F.col(c).asc_nulls_last() for c in rest]
     return order
 
 
-def latest_per_key(df: DataFrame, keys: list[str], tie_break: bool = False) -> DataFrame:
-    """One row per key: the latest version, found with one shuffle on the key.
+def latest_per_key(
+    df: DataFrame, keys: list[str], tie_break: bool = False, by: str = "modified_timestamp"
+) -> DataFrame:
+    """One row per key: the latest version by column ``by``, found with one shuffle on the key.
 
     Without ``tie_break`` the sort reads only the timestamp, so columns the
     caller never uses are pruned from the scan. Set it when rows equal in key
     and timestamp can differ.
     """
-    w = Window.partitionBy(*keys).orderBy(*_latest_first(df, keys, tie_break))
+    w = Window.partitionBy(*keys).orderBy(*_latest_first(df, keys, tie_break, by))
     return (
         df.withColumn("_version_rank", F.row_number().over(w))
         .filter(F.col("_version_rank") == 1)
@@ -56,10 +58,11 @@ def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 def version_history(df: DataFrame, keys: list[str], tie_break: bool = True) -> DataFrame:
     """Per key: the winning row plus ``versions``, its number of distinct landed rows.
 
-    The input is partitioned once by the key; exact resends are collapsed and
-    the winner picked inside those partitions without another shuffle.
+    Exact resends are collapsed first, within each input partition and then by
+    the whole row, so a key resent any number of times reaches its task once for
+    each distinct version.
     """
-    distinct_rows = df.repartition(*keys).dropDuplicates()
+    distinct_rows = df.dropDuplicates()
     w_key = Window.partitionBy(*keys)
     w_order = w_key.orderBy(*_latest_first(df, keys, tie_break))
     return (

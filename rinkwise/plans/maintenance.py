@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkwise.operators.writes import delete_rows
+from rinkwise.operators.versions import drop_null_keys
+from rinkwise.operators.writes import store_deletions, stored_table
 from rinkwise.sources.schemas import EVENT_KEY, SCHEMAS, VERSION_KEYS
-from rinkwise.sources.tables import Tables
+from rinkwise.sources.tables import Tables, run_folder
 
 WRITE_COLUMNS = [*EVENT_KEY, "class", "goal_probability",
                  "created_source", "created_timestamp", "modified_source", "modified_timestamp"]
@@ -26,12 +30,17 @@ CONFIGURED_QUERIES = {
 
 
 def delete_postponed_games(spark: SparkSession, root: str) -> DataFrame:
-    """Current shots without the shots of games any schedule row marks postponed ('PPD')."""
+    """Current shots without the shots of games any schedule row marks postponed ('PPD').
+
+    The removed rows are stored as deletions, and the table is read back with them.
+    """
     t = Tables(spark, root)
     target = t.current("shots").select(*WRITE_COLUMNS)
     ppd = t.raw("schedules").filter(F.col("schedule_state") == "PPD").select("game_uid").distinct()
-    batch = target.join(ppd, "game_uid", "left_semi").select(*EVENT_KEY)
-    return delete_rows(target, batch, EVENT_KEY).table
+    removed = drop_null_keys(target.join(ppd, "game_uid", "left_semi"), EVENT_KEY)
+    folder = run_folder(spark, f"postponed-{uuid.uuid4().hex}")
+    store_deletions(removed, folder, "shots", dt.datetime.now(dt.timezone.utc))
+    return stored_table(target, folder, EVENT_KEY)
 
 
 def param_query(

@@ -26,7 +26,7 @@ def _folder(spark: SparkSession, name: str) -> str:
 def stream_merge_shot_versions(spark: SparkSession, root: str) -> DataFrame:
     """The current shots table kept up to date from the shot feed read as a stream."""
     base = _folder(spark, "merge_shots")
-    st.merge_shot_stream(spark, st.feed_path(root, "shots"), f"{base}/current", f"{base}/checkpoint")
+    st.merge_shot_stream(spark, st.feed_path(spark, root, "shots"), f"{base}/current", f"{base}/checkpoint")
     return st.read_current(spark, f"{base}/current")
 
 
@@ -35,7 +35,7 @@ def stream_changed_games(spark: SparkSession, root: str, scope: str | None = Non
     base = _folder(spark, "changed_games")
     cursor = sel.job_cursor(Tables(spark, root).raw("logs"), sel.job_name(scope))
     st.changed_games_stream(
-        spark, st.feed_path(root, "shots"), cursor, f"{base}/games", f"{base}/checkpoint"
+        spark, st.feed_path(spark, root, "shots"), cursor, f"{base}/games", f"{base}/checkpoint"
     )
     return st.read_changed_games(spark, f"{base}/games")
 
@@ -43,10 +43,8 @@ def stream_changed_games(spark: SparkSession, root: str, scope: str | None = Non
 def stream_season_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per-season attempts, goals, expected goals and scored shots, each key at its latest version."""
     base = _folder(spark, "season_totals")
-    st.season_totals_stream(
-        spark, st.feed_path(root, "shots"), f"{base}/current", f"{base}/totals", f"{base}/checkpoint"
-    )
-    return st.read_totals(spark, f"{base}/totals")
+    st.season_totals_stream(spark, st.feed_path(spark, root, "shots"), f"{base}/current", f"{base}/checkpoint")
+    return st.read_totals(spark, f"{base}/current")
 
 
 def stream_score_changed_shots(spark: SparkSession, root: str, scope: str | None = None) -> DataFrame:
@@ -58,7 +56,7 @@ def stream_score_changed_shots(spark: SparkSession, root: str, scope: str | None
     context = {n: t.raw(n) for n in ("faceoffs", "hits", "possessions", "bios")}
     base = _folder(spark, "score_shots")
     scoring.score_stream(
-        spark, st.feed_path(root, "shots"), context, model, scope,
+        spark, st.feed_path(spark, root, "shots"), context, model, scope,
         f"{base}/arrived", f"{base}/scored", f"{base}/checkpoint",
     )
     return scoring.read_scores(spark, f"{base}/scored")

@@ -46,8 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is the session's checkpoint directory (``spark.checkpoint.dir``), which
     every executor can reach. When the session names none, a ``rinkwise``
-    folder below the SQL warehouse directory (also shared by design) becomes
-    the checkpoint directory.
+    folder below the SQL warehouse directory becomes the checkpoint directory.
+    On a cluster that directory must not be a local one.
     """
     cp = spark.sparkContext.getCheckpointDir()
     if cp:
@@ -56,11 +56,27 @@ def shared_dir(spark: SparkSession) -> str:
     if conf:
         return conf
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not spark.sparkContext.master.startswith("local") and warehouse.startswith(("/", "file:")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = warehouse.rstrip("/") + "/rinkwise"
     spark.sparkContext.setCheckpointDir(folder + "/checkpoints")
     return spark.sparkContext.getCheckpointDir()
 
 
+def files_in(spark: SparkSession, path: str) -> list[str] | None:
+    """Names in a folder of any file system that Spark reads; None if it is no folder."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(place) or not fs.getFileStatus(place).isDirectory():
+        return None
+    return [status.getPath().getName() for status in fs.listStatus(place)]
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds data files or partitions, whatever markers stand beside them."""
+    return any(name[0] not in "_." for name in files_in(spark, path) or [])
+
+
 def run_folder(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder."""
     return os.path.join(shared_dir(spark), *parts)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from rinkwise.model import learner
 from rinkwise.operators.features import shot_features
 from rinkwise.operators.selection import job_name
-from rinkwise.operators.versions import latest_per_key
-from rinkwise.operators.writes import changed_by_update
 from rinkwise.sources.schemas import EVENT_KEY, SCHEMAS
 from rinkwise.streaming.shots import read_feed
 
+SCORES_SCHEMA = (
+    "season_uid long, season_type int, game_uid long, sequence int, goal_probability double, batch long"
+)
+
 
 def score_stream(
     spark: SparkSession,
@@ -32,30 +32,29 @@ def score_stream(
     """Rescore whole games whenever any of their shots arrives or changes.
 
     Each micro-batch appends the raw versions it received to ``arrived``,
-    takes the distinct games it touched, rebuilds their feature rows from the
-    shots arrived so far and the other tables as they stand (``context``:
-    faceoffs, hits, possessions, bios), scores them with ``model`` and
-    appends the updated shot rows (new score, modified source and time) to
-    ``scored``. A game's last rescoring follows its last arriving row, so the
-    folded result equals scoring the final data.
+    rebuilds the feature rows of the games it touched from the shots arrived so
+    far in their seasons and the other tables as they stand (``context``:
+    faceoffs, hits, possessions, bios), and appends their scores to ``scored``
+    under the batch's number. :func:`read_scores` takes a game's newest batch, so
+    a shot corrected out of the scope loses its score.
     """
-    job = job_name(scope)
+    job_name(scope)
     schema = SCHEMAS["shots"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         batch.write.mode("append").partitionBy("season_uid").parquet(arrived)
+        seasons = [r["season_uid"] for r in batch.select("season_uid").distinct().collect()]
         games = batch.select("game_uid").distinct()
-        shots = spark.read.schema(schema).parquet(arrived).select(*schema.names)
+        touched = F.col("season_uid").isin([s for s in seasons if s is not None]) | F.col("season_uid").isNull()
+        shots = spark.read.schema(schema).parquet(arrived).select(*schema.names).where(touched)
         rows = shot_features(
             shots, context["faceoffs"], context["hits"], context["possessions"],
             context["bios"], scope, games,
         )
-        fresh = learner.score(model, rows)
-        now = dt.datetime.now(dt.timezone.utc)
-        current = latest_per_key(shots.join(games, "game_uid", "left_semi"), EVENT_KEY)
-        changed = changed_by_update(current, fresh, EVENT_KEY, ["goal_probability"], job, now)
-        changed.write.mode("append").partitionBy("season_uid").parquet(scored)
+        # A row with nothing but the game says that this batch rescored it, even if no shot is left.
+        scores = learner.score(model, rows).unionByName(games, allowMissingColumns=True)
+        scores.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(scored)
         batch.unpersist()
 
     writer = read_feed(spark, source).writeStream.foreachBatch(write).option(
@@ -69,7 +68,12 @@ def score_stream(
 
 
 def read_scores(spark: SparkSession, scored: str) -> DataFrame:
-    """Latest stream score per event key."""
-    schema = SCHEMAS["shots"]
-    rows = spark.read.schema(schema).parquet(scored).select(*schema.names)
-    return latest_per_key(rows, EVENT_KEY).select(*EVENT_KEY, F.col("goal_probability"))
+    """Every game's scores from the newest batch that touched it, one row per event key."""
+    rows = spark.read.schema(SCORES_SCHEMA).parquet(scored)
+    newest = rows.groupBy("game_uid").agg(F.max("batch").alias("batch"))
+    return (
+        rows.where("sequence IS NOT NULL")
+        .join(newest, ["game_uid", "batch"])
+        .dropDuplicates(EVENT_KEY)
+        .select(*EVENT_KEY, "goal_probability")
+    )

@@ -10,15 +10,13 @@ that the fold collapses: nothing is lost and nothing is counted twice.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rinkwise.operators.versions import latest_per_key
 from rinkwise.sources.schemas import EVENT_KEY, SCHEMAS
-from rinkwise.sources.tables import table_path
+from rinkwise.sources.tables import files_in, table_path
 
 CURRENT_COLUMNS = [
     *EVENT_KEY,
@@ -33,7 +31,7 @@ CURRENT_COLUMNS = [
 ]
 
 
-def feed_path(root: str, table: str) -> str:
+def feed_path(spark: SparkSession, root: str, table: str) -> str:
     """Streaming source path of a landed table.
 
     A table stored as a folder is read as it is. A table stored as a single
@@ -41,7 +39,7 @@ def feed_path(root: str, table: str) -> str:
     stream needs a folder or a pattern.
     """
     path = table_path(root, table)
-    if os.path.isdir(path):
+    if files_in(spark, path) is not None:
         return path
     return path[:-1] + "[" + path[-1] + "]"
 
@@ -60,19 +58,6 @@ def _run(query: StreamingQuery, until_done: bool) -> StreamingQuery:
     return query
 
 
-def latest_versions_stream(feed: DataFrame, columns: list[str] = CURRENT_COLUMNS) -> DataFrame:
-    """Per event key the version with the greatest ``modified_timestamp`` seen so far.
-
-    The state store keeps one row per key; a version older than the one held
-    cannot win the maximum, however late it arrives.
-    """
-    rest = [c for c in columns if c not in EVENT_KEY and c != "modified_timestamp"]
-    latest = F.max(F.struct("modified_timestamp", *rest)).alias("v")
-    return feed.groupBy(*EVENT_KEY).agg(latest).select(
-        *EVENT_KEY, *[F.col(f"v.{c}").alias(c) for c in rest], F.col("v.modified_timestamp")
-    ).select(*columns)
-
-
 def merge_shot_stream(
     spark: SparkSession,
     source: str,
@@ -80,19 +65,20 @@ def merge_shot_stream(
     checkpoint: str,
     until_done: bool = True,
     files_per_batch: int | None = None,
+    columns: list[str] = CURRENT_COLUMNS,
 ) -> StreamingQuery:
     """Keep the current shots table in ``target`` up to date from the feed.
 
-    Each micro-batch appends the keys whose latest version it touched;
+    Each micro-batch appends the versions it received and keeps no state;
     :func:`read_current` folds them. Use ``until_done`` to process what has
     landed and stop (``availableNow``), else the query keeps running.
     """
-    latest = latest_versions_stream(read_feed(spark, source, files_per_batch=files_per_batch))
+    feed = read_feed(spark, source, files_per_batch=files_per_batch).select(*columns)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").partitionBy("season_uid").parquet(target)
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(write).option(
+    writer = feed.writeStream.foreachBatch(write).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if until_done else writer
@@ -135,54 +121,25 @@ def read_changed_games(spark: SparkSession, target: str) -> DataFrame:
     return rows.groupBy("game_uid").agg(F.max("last_modified").alias("last_modified"))
 
 
-TOTALS_SCHEMA = "season_uid long, attempts long, goals long, expected double, scored long, batch long"
+TOTALS_COLUMNS = [*EVENT_KEY, "class", "goal_probability", "modified_timestamp"]
 
 
 def season_totals_stream(
-    spark: SparkSession,
-    source: str,
-    current: str,
-    totals: str,
-    checkpoint: str,
-    until_done: bool = True,
+    spark: SparkSession, source: str, current: str, checkpoint: str, until_done: bool = True
 ) -> StreamingQuery:
-    """Per-season attempts, goals, expected goals and scored shots over current versions.
-
-    Each micro-batch appends the touched keys' latest versions to ``current``
-    and then recomputes only the touched seasons from the folded current rows
-    (reading just those season partitions), appending them to ``totals`` as
-    the version of that batch. A corrected shot therefore replaces its earlier
-    contribution instead of adding to it, and a replayed batch rewrites the
-    same totals.
-    """
-    cols = [*EVENT_KEY, "class", "goal_probability", "modified_source", "modified_timestamp"]
-    latest = latest_versions_stream(read_feed(spark, source), cols)
+    """Keep the columns that season totals need up to date in ``current``."""
+    return merge_shot_stream(spark, source, current, checkpoint, until_done, columns=TOTALS_COLUMNS)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").partitionBy("season_uid").parquet(current)
-        seasons = [r["season_uid"] for r in batch.select("season_uid").distinct().collect()]
-        if not seasons:
-            return
-        rows = read_current(spark, current, cols).filter(F.col("season_uid").isin(seasons))
-        per = rows.groupBy("season_uid").agg(
-            F.count(F.lit(1)).alias("attempts"),
-            F.count_if(F.col("class") == "goal").alias("goals"),
-            F.coalesce(F.sum("goal_probability"), F.lit(0.0)).alias("expected"),
-            F.count_if(F.col("goal_probability").isNotNull()).alias("scored"),
-        ).withColumn("batch", F.lit(batch_id).cast("long"))
-        per.write.mode("append").parquet(totals)
-
-    writer = latest.writeStream.outputMode("update").foreachBatch(write).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(availableNow=True) if until_done else writer
-    return _run(writer.start(), until_done)
 
+def read_totals(spark: SparkSession, current: str) -> DataFrame:
+    """Per season attempts, goals, expected goals and scored shots over current versions.
 
-def read_totals(spark: SparkSession, totals: str) -> DataFrame:
-    """Season totals as of the latest batch that touched each season."""
-    rows = spark.read.schema(TOTALS_SCHEMA).parquet(totals)
-    w_latest = F.max(F.struct("batch", "attempts", "goals", "expected", "scored")).alias("t")
-    return rows.groupBy("season_uid").agg(w_latest).select(
-        "season_uid", "t.attempts", "t.goals", "t.expected", "t.scored"
+    A corrected shot replaces its earlier contribution, and a replayed batch
+    changes nothing, since versions are folded before they are counted.
+    """
+    return read_current(spark, current, TOTALS_COLUMNS).groupBy("season_uid").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("class") == "goal").alias("goals"),
+        F.coalesce(F.sum("goal_probability"), F.lit(0.0)).alias("expected"),
+        F.count_if(F.col("goal_probability").isNotNull()).alias("scored"),
     )

@@ -36,8 +36,8 @@ def test_season_totals_count_each_key_once(spark, data_dir, tmp_path):
     for f in files:
         shutil.copy(f, feed)
     base = tmp_path / "totals"
-    st.season_totals_stream(spark, str(feed), str(base / "cur"), str(base / "tot"), str(base / "ck"))
-    got = {r["season_uid"]: r for r in st.read_totals(spark, str(base / "tot")).collect()}
+    st.season_totals_stream(spark, str(feed), str(base / "cur"), str(base / "ck"))
+    got = {r["season_uid"]: r for r in st.read_totals(spark, str(base / "cur")).collect()}
     cur = current_rows(raw, "shots")
     want = {r["season_uid"]: r for r in cur.groupBy("season_uid").agg(
         F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("class") == "goal").alias("goals"),

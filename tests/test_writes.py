@@ -56,6 +56,26 @@ def test_upsert_keeps_created_columns_and_latest_batch_row(spark, target):
     assert again.exceptAll(res.table).count() == 0
 
 
+def test_stored_changes_are_read_back(spark, target, tmp_path):
+    folder, later = str(tmp_path / "changes"), lambda n: NOW + dt.timedelta(hours=n)
+    now = lambda: writes.stored_table(target, folder, ["k"])
+    assert now().exceptAll(target).count() == 0
+    row = lambda k, v: spark.createDataFrame([(k, v, None, None, None, None)], SCHEMA)
+    writes.store_changes(writes.append_rows(target, row(3, 0.3), ["k"], "job", later(0)), folder, "job", later(0), None)
+    writes.store_changes(writes.append_rows(now(), row(3, 0.9), ["k"], "job", later(1)), folder, "job", later(1), None)
+    writes.store_changes(writes.update_rows(now(), row(1, None), ["k"], ["v"], "job", later(2)), folder, "job", later(2), None)
+    writes.store_changes(writes.upsert_rows(now(), row(2, 0.5), ["k"], "job", later(3)), folder, "job", later(3), None)
+    assert {r["k"]: r["v"] for r in now().collect()} == {1: None, 2: 0.5, 3: 0.3}
+    writes.store_deletions(now().where("k = 2"), folder, "job", later(4), None)
+    assert {r["k"]: r["v"] for r in now().collect()} == {1: None, 3: 0.3} and now().columns == target.columns
+
+
+def test_a_bad_value_fails_the_cast(spark):
+    contract = StructType([StructField("v", DoubleType())])
+    with pytest.raises(ValueError, match="1 values"):
+        writes.cast_batch(spark.createDataFrame([("0.5",), ("high",)], "v string"), contract)
+
+
 def test_delete_needs_the_whole_key(spark):
     t = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c")], "g long, s long, v string")
     res = writes.delete_rows(t, spark.createDataFrame([(1, 1), (3, 3)], "g long, s long"), ["g", "s"])
