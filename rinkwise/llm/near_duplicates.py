@@ -116,8 +116,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     Equal sets are merged first. A bucket's first hub is the member that shares
     the most buckets with others, usually the original of a group of edited
-    copies. A second hub, drawn at random for each bucket, is compared with those
-    members that the first hubs left in other groups.
+    copies. Then every bucket that still holds several groups draws another hub,
+    which is compared with the members of the other groups, until such a round
+    joins nothing.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = saved(
@@ -139,27 +140,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     shared = saved(
         bands.join(sizes, "band").withColumn("weight", F.sum("members").over(Window.partitionBy("doc_id"))), "buckets"
     )
-    hubs = shared.groupBy("band").agg(
-        F.max(F.struct("weight", "doc_id")).alias("hub"),
-        F.max(F.struct(F.xxhash64("band", "doc_id").alias("draw"), "doc_id")).alias("other"),
-    )
-    stars = saved(
-        shared.join(hubs, "band")
-        .select(F.col("hub.doc_id").alias("hub"), F.col("other.doc_id").alias("other"), "doc_id")
-        .distinct(),
-        "stars",
-    )
-    links = _confirmed(docs, stars.select("hub", "doc_id"), width, percent)
-    group = links.union(links.select("hub", "hub")).groupBy("doc_id").agg(F.min("hub").alias("group"))
-    group = small_side(saved(group, "groups"))
-    rest = (
-        stars.join(group, "doc_id", "left")
-        .join(group.toDF("other", "other_group"), "other", "left")
-        .where(~F.coalesce("group", "doc_id").eqNullSafe(F.coalesce("other_group", "other")))
-        .select(F.col("other").alias("hub"), "doc_id")
-    )
-    links = links.union(_confirmed(docs, rest, width, percent))
-    grouped = small_side(saved(connected_components(links), "components"))
+    hubs = shared.groupBy("band").agg(F.max(F.struct("weight", "doc_id")).alias("hub"))
+    stars = shared.join(hubs, "band").select(F.col("hub.doc_id").alias("hub"), "doc_id")
+    links = found = _confirmed(docs, stars, width, percent)
+    turn = 0
+    while True:
+        grouped = small_side(saved(connected_components(links), "components"))
+        if found.isEmpty():
+            break
+        turn += 1
+        members = shared.join(grouped, shared.doc_id == grouped.node, "left").select(
+            "band", "doc_id", F.coalesce("component", "doc_id").alias("group")
+        )
+        draw = F.xxhash64("band", "doc_id", F.lit(turn)).alias("draw")
+        hubs = members.groupBy("band").agg(F.max(F.struct(draw, "doc_id", "group")).alias("hub"))
+        stars = members.join(hubs, "band").where(F.col("group") != F.col("hub.group"))
+        found = _confirmed(docs, stars.select(F.col("hub.doc_id").alias("hub"), "doc_id"), width, percent)
+        links = links.union(found)
     groups = classes.join(grouped, classes.doc_id == grouped.node, "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component_id")
     )
