@@ -21,6 +21,8 @@ from rinkwise.llm.words import Block, blocks
 SAMPLE_DOCUMENTS = 20_000
 BUCKETS = 1 << 14
 UNDETERMINED = "und"
+#: So many trigrams of usual text are added to each text, as a short one says little about its language.
+USUAL_TRIGRAMS = 20
 
 _LETTERS = np.full(256, 0x20, np.uint8)
 _LETTERS[ord("a") : ord("z") + 1] = np.arange(ord("a"), ord("z") + 1)
@@ -76,13 +78,28 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _lettered(block: Block) -> np.ndarray:
+    """Whether each text holds a letter of any script."""
+    letter = np.isin(_LETTERS, np.arange(ord("a"), ord("z") + 1))[block.data]
+    seen = np.concatenate([[0], np.cumsum(letter)])[block.offsets]
+    known = np.diff(seen) > 0
+    for i in np.flatnonzero(~known):
+        rest = block.data[block.offsets[i] : block.offsets[i + 1]].tobytes().decode("utf-8", "ignore")
+        known[i] = any(map(str.isalpha, rest))
+    return known
+
+
 @dataclass
 class LanguageCodes:
-    """Languages in order, their codewords, and each bit's weight for every trigram bucket."""
+    """Languages in order, their codewords, and each bit's weight for every trigram bucket.
+
+    ``surprises`` has each language's surprise at every bucket, less its mean surprise at its own texts.
+    """
 
     languages: list[str]
     codes: np.ndarray
     weights: np.ndarray
+    surprises: np.ndarray
     usual: int = 0
 
     def identify(self, text: str | Column) -> Column:
@@ -106,6 +123,33 @@ class LanguageCodes:
 
         return language(text)
 
+    def strangeness(self, text: str | Column) -> Column:
+        """How far each text's trigrams are from the nearest language's usual ones.
+
+        The decoding loss cannot tell this: it compares the languages with each
+        other, and a text in none of them can still be much nearer to one. This is
+        the mean surprise of a trigram (natural logarithm) beyond that language's
+        own mean. A text that is null or has no letter is infinitely strange.
+        """
+
+        @F.arrow_udf("double")
+        def distance(texts: pa.Array) -> pa.Array:
+            return pa.array(np.concatenate([*map(self._distances, blocks(texts)), np.zeros(0)]))
+
+        return distance(text)
+
+    def _distances(self, block: Block) -> np.ndarray:
+        code, at = trigrams(block)
+        n = np.diff(at)
+        filled = np.flatnonzero(n)
+        least = np.full(len(block), np.inf)
+        for surprise in self.surprises:
+            beyond = np.zeros(len(block))
+            if len(filled):
+                beyond[filled] = np.add.reduceat(surprise[code], at[filled])
+            least = np.minimum(least, beyond / (n + USUAL_TRIGRAMS))
+        return np.where(_lettered(block), least, np.inf)
+
     def _chances(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         code, at = trigrams(block)
         n = np.diff(at)
@@ -120,13 +164,7 @@ class LanguageCodes:
         if self.languages:
             loss[n == 0, self.usual] -= 1e-6
         chance = np.exp(-4 * (loss - loss.min(axis=1, keepdims=True, initial=np.inf)))
-        letter = np.isin(_LETTERS, np.arange(ord("a"), ord("z") + 1))[block.data]
-        seen = np.concatenate([[0], np.cumsum(letter)])[block.offsets]
-        known = np.diff(seen) > 0
-        for i in np.flatnonzero(~known):
-            rest = block.data[block.offsets[i] : block.offsets[i + 1]].tobytes().decode("utf-8", "ignore")
-            known[i] = any(map(str.isalpha, rest))
-        return chance / np.maximum(chance.sum(axis=1, keepdims=True), 1e-300), known & bool(self.languages)
+        return chance / np.maximum(chance.sum(axis=1, keepdims=True), 1e-300), _lettered(block) & bool(self.languages)
 
 
 def fit_language_codes(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS) -> LanguageCodes:
@@ -155,5 +193,7 @@ def fit_language_codes(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DO
         else np.zeros(BUCKETS)
         for side in codes.T
     ]
+    surprises = -np.log(shares)
+    surprises -= (table * surprises).sum(axis=1, keepdims=True) / table.sum(axis=1, keepdims=True)
     usual = int(table.sum(axis=1).argmax()) if languages else 0
-    return LanguageCodes(languages, codes, np.array(weights, np.float32), usual)
+    return LanguageCodes(languages, codes, np.array(weights, np.float32), surprises, usual)

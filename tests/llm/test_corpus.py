@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_languages
 from rinkwise.llm import fingerprints as fp
 from rinkwise.llm.components import connected_components
 from rinkwise.llm.elias_fano import EliasFano
@@ -110,6 +111,22 @@ def test_quality_and_language_learn_from_labels(spark, docs, nothing):
     assert {r[0] for r in docs.select(none.score("text")).collect()} == {0.5}
 
 
+def test_texts_in_unlearned_languages_are_dropped(spark):
+    # Sentences of shuffled common words, made up for the test.
+    spoken = {
+        "en": "the people of this town are often in their gardens when there is some sunshine and they have nothing else to do",
+        "de": "die leute in dieser stadt sind oft in ihren gärten wenn die sonne scheint und sie nichts anderes zu tun haben",
+        "nl": "de mensen van deze stad zijn vaak buiten wanneer het mooi weer wordt omdat zij verder weinig hoeven te doen",
+        "pl": "ludzie tego miasta często siedzą w ogrodach kiedy świeci słońce ponieważ nie mają nic innego do zrobienia",
+    }
+    draw = random.Random(7)
+    rows = [(i, " ".join(draw.choices(spoken[lang].split(), k=60)), lang) for i, lang in enumerate(["en", "de"] * 150)]
+    rows += [(1000 + i, " ".join(draw.choices(spoken[lang].split(), k=60)), None) for i, lang in enumerate(["nl", "pl"] * 5)]
+    rows += [(2000, " ".join("".join(draw.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(60)), None), (2001, "12 !", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in known_languages(spark, docs, "").collect()} == set(range(300))
+
+
 def test_fingerprints_add_and_subtract(spark):
     rows = spark.createDataFrame([("a b. c d\ne", "e, x y, a b", "e. x y. a b\nc d. a b, e"), ("", "x", "x"), (None, "z." * 40_000, "z\n" * 40_000)], "a string, b string, c string")
     prints = rows.select(*[fp.fingerprint(c).alias(c) for c in "abc"])
