@@ -2,34 +2,27 @@
 
 Words that occur once in the text and once in the notice are anchors. The longest
 run of anchors in the same order on both sides holds, and the gaps between them
-are aligned again. A notice counts as found when most of its words align.
+are aligned again. A notice counts as found when most of its words align, and among
+them all that tell it from related notices.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rinkwise.llm.words import blocks, words
+from rinkwise.llm.license_texts import NOTICES
+from rinkwise.llm.words import Block, blocks, words
 
-#: Public license notices by SPDX identifier, or a plain name where there is none.
-NOTICES = {
-    "MIT": "Released under the MIT License.",
-    "MIT-grant": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
-        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"
-    ),
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "all-rights-reserved": "All rights reserved.",
-}
+_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_MARK = np.array([c < 128 and not chr(c).isalnum() for c in range(256)]) & ~_SPACE
 
 
 def align(text: Sequence[int], notice: Sequence[int]) -> list[tuple[int, int]]:
@@ -63,31 +56,105 @@ def align(text: Sequence[int], notice: Sequence[int]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def _scan(batches: Iterator[pa.RecordBatch], notices: dict[str, str], least: float) -> Iterator[pa.RecordBatch]:
-    block = next(blocks(pa.array(list(notices.values()))))
-    known = words(block)
-    forms = [known.hashes[a:b] for a, b in zip(known.offsets, known.offsets[1:])]
+def bare_words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of a block's words without punctuation at their edges, each one's place among its text's words, and offsets.
+
+    Words of nothing but punctuation, such as the stars before the lines of a comment, are left out.
+    """
+    every, data = words(block), block.data
+    if not len(data):
+        return every.hashes, every.starts, every.offsets
+    mark = _MARK[data]
+    # Dashes and curly quotes begin with the bytes 0xE2 0x80.
+    wide = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))
+    mark[wide], mark[wide + 1], mark[wide + 2] = True, True, True
+    soft = mark | _SPACE[data]
+    bounds = block.offsets[block.offsets < len(data)]
+    first = soft.copy()
+    first[1:] &= ~soft[:-1]
+    first[bounds] = True
+    # Each part is a run of punctuation and space, and the letters up to the next run.
+    starts = np.flatnonzero(first)
+    ends = np.append(starts[1:], len(data))
+    edge = np.logical_or.reduceat(_SPACE[data], starts) | np.isin(starts, bounds)
+    edge |= soft[ends - 1] & np.isin(ends, block.offsets)
+    bare = words(Block(block.first, np.where(mark & np.repeat(edge, ends - starts), 0x20, data).astype(np.uint8), block.offsets))
+    places = np.searchsorted(every.starts, bare.starts, "right") - 1
+    return bare.hashes, places - np.repeat(every.offsets[:-1], np.diff(bare.offsets)), bare.offsets
+
+
+@dataclass
+class Form:
+    """A notice's words, and the first and last place of each group that must stand unchanged."""
+
+    license: str
+    words: np.ndarray
+    groups: list[tuple[int, int]]
+
+    @classmethod
+    def of(cls, license: str, notice: str) -> Form:
+        """Read a notice whose groups are in braces."""
+        parts = re.split(r"[{}]", notice)
+        ends = np.cumsum([len(bare_words(next(blocks(pa.array([part]))))[0]) for part in parts]).tolist()
+        hashes = bare_words(next(blocks(pa.array(["".join(parts)]))))[0]
+        return cls(license, hashes, [(ends[k - 1], ends[k] - 1) for k in range(1, len(parts), 2)])
+
+    def find(self, text: list[int], need: int, wide: int) -> list[tuple[int, int]]:
+        """Aligned places from the beginning of ``text``; none if too few words or not all groups align."""
+        best: list[tuple[int, int]] = []
+        for stop in (len(self.words), wide):
+            pairs = align(text[:stop], self.words.tolist())
+            place = {j: i for i, j in pairs}
+            whole = all(
+                a in place and all(place.get(j) == place[a] + j - a for j in range(a, b + 1)) for a, b in self.groups
+            )
+            if whole and len(pairs) >= max(need, len(best) + 1):
+                best = pairs
+        return best
+
+
+def _scan(batches: Iterator[pa.RecordBatch], forms: list[Form], least: float) -> Iterator[pa.RecordBatch]:
+    known = np.unique(np.concatenate([form.words for form in forms]))
+    own = [np.isin(np.append(known, 0), form.words) & (np.arange(len(known) + 1) < len(known)) for form in forms]
+    musts = [{int(word) for a, b in form.groups for word in form.words[a : b + 1]} for form in forms]
     for batch in batches:
         rows: list[tuple] = []
         for block in blocks(batch.column(1)):
-            found = words(block)
-            for name, form in zip(notices, forms):
-                need, wide = int(np.ceil(least * len(form))), len(form) + len(form) // 4
-                hits = np.concatenate([[0], np.cumsum(np.isin(found.hashes, form))])
-                ends = np.minimum(np.arange(len(found.hashes)) + wide, len(found.hashes))
+            hashes, places, offsets = bare_words(block)
+            which = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            which = np.where(known[which] == hashes, which, len(known))
+            there = set(known[np.unique(which[which < len(known)])].tolist())
+            found = []
+            for form, inside, must in zip(forms, own, musts):
+                if not must <= there:
+                    continue
+                need, wide = int(np.ceil(least * len(form.words))), len(form.words) + len(form.words) // 4
+                hits = np.concatenate([[0], np.cumsum(inside[which])])
+                ends = np.minimum(np.arange(len(hashes)) + wide, len(hashes))
                 next_free = 0
                 # Only where a stretch holds enough of the notice's words can they align.
                 for start in np.flatnonzero((hits[ends] - hits[:-1] >= need) & (np.diff(hits) > 0)).tolist():
                     if start < next_free:
                         continue
-                    row = int(np.searchsorted(found.offsets, start, "right")) - 1
-                    stop = min(start + wide, int(found.offsets[row + 1]))
-                    pairs = align(found.hashes[start:stop].tolist(), form.tolist())
-                    if len(pairs) >= need:
-                        first, next_free = start + pairs[0][0], start + pairs[-1][0] + 1
-                        rows.append(
-                            (block.first + row, name, first - int(found.offsets[row]), next_free - first, len(pairs) / len(form))
-                        )
+                    row = int(np.searchsorted(offsets, start, "right")) - 1
+                    text = hashes[start : min(start + 2 * wide, int(offsets[row + 1]))].tolist()
+                    if not must <= set(text[:wide]):
+                        continue
+                    pairs = form.find(text, need, wide)
+                    if pairs:
+                        # The notice may begin after ``start``, and then end after the stretch.
+                        skip = pairs[0][0]
+                        again = form.find(text[skip:], need, wide) if skip else []
+                        if len(again) > len(pairs):
+                            pairs = [(i + skip, j) for i, j in again]
+                        next_free = start + pairs[-1][0] + 1
+                        found.append((len(pairs), len(pairs) / len(form.words), start + pairs[0][0], next_free, row, form.license))
+            # Related notices share most words: of those that overlap, the one with the most aligned words holds.
+            taken = np.zeros(len(hashes), bool)
+            for _, coverage, first, end, row, name in sorted(found, key=lambda x: (-x[0], -x[1], x[2])):
+                if not taken[first:end].any():
+                    taken[first:end] = True
+                    rows.append((block.first + row, name, int(places[first]), int(places[end - 1] - places[first]) + 1, coverage))
         row, name, first, size, coverage = zip(*rows) if rows else ([],) * 5
         yield pa.RecordBatch.from_arrays(
             [
@@ -101,16 +168,19 @@ def _scan(batches: Iterator[pa.RecordBatch], notices: dict[str, str], least: flo
         )
 
 
-def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, least: float = 0.8) -> DataFrame:
+def license_notices(docs: DataFrame, notices: dict[str, tuple[str, ...]] | None = None, least: float = 0.8) -> DataFrame:
     """Every license notice in the texts: doc_id, license, first_word, n_words, coverage.
 
     ``docs`` has doc_id and text. ``coverage`` is the share of the notice's words
     that align, ``least`` or more; ``first_word`` counts from 0. A notice that
     occurs twice gives two rows; texts without one, null and empty texts give none.
+    ``notices`` has the wordings of each license, see ``license_texts``. Letter case
+    and punctuation around words do not count.
     """
     notices = NOTICES if notices is None else notices
+    forms = [Form.of(name, notice) for name, wordings in notices.items() for notice in wordings]
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        lambda batches: _scan(batches, notices, least),
+        lambda batches: _scan(batches, forms, least),
         f"doc_id {kind}, license string, first_word long, n_words long, coverage double",
     )

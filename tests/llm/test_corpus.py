@@ -152,6 +152,26 @@ def test_notices_align_through_changes(spark):
     assert found == [("Apache-2.0", 2, 8), ("all-rights-reserved", 10, 3), ("all-rights-reserved", 13, 3)]
 
 
+def licenses(spark, texts: list[str]) -> list[list[str]]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted((r["doc_id"], r["first_word"], r["license"]) for r in license_notices(docs).collect())
+    return [[name for i, _, name in rows if i == k] for k in range(len(texts))]
+
+
+def test_notices_of_other_licenses_and_punctuation(spark):
+    other, newer, rights, comment = licenses(
+        spark,
+        [
+            "Released under the BSD License.",
+            "This work is licensed under the GNU General Public License, version 2.",
+            "(All rights reserved)",
+            "# Licensed under the\n# Apache License, Version 2.0",
+        ],
+    )
+    assert "MIT" not in other and "GPL-3.0" not in newer
+    assert (rights, comment) == (["all-rights-reserved"], ["Apache-2.0"])
+
+
 def test_elias_fano_finds_every_value():
     draw = np.random.default_rng(0)
     for n, universe in ((0, 10), (1, 1), (900, 1000), (5000, 10**12)):
