@@ -172,6 +172,19 @@ def test_notices_of_other_licenses_and_punctuation(spark):
     assert (rights, comment) == (["all-rights-reserved"], ["Apache-2.0"])
 
 
+def test_standard_headers_are_told_apart(spark):
+    gnu = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
+        "License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    mozilla = (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+    )
+    texts = [gnu.format("General", 3), gnu.format("General", 2), gnu.format("Lesser General", 3), mozilla, "Released under the BSD License."]
+    assert licenses(spark, texts) == [["GPL-3.0"], ["GPL-2.0"], ["LGPL-3.0"], ["MPL-2.0"], ["BSD"]]
+
+
 def test_elias_fano_finds_every_value():
     draw = np.random.default_rng(0)
     for n, universe in ((0, 10), (1, 1), (900, 1000), (5000, 10**12)):
