@@ -4,7 +4,8 @@ Every text's set of word shingles is hashed once. The range of the hash is cut
 into bins, a bin keeps its smallest hash, and empty bins borrow from others
 (optimal densification). Bands of bins are bucket keys. A bucket links its
 members to one hub, so it gives as many candidates as it has members and never
-all pairs. Candidates count only if the full sets are similar enough.
+all pairs. Candidates count only if the full sets are similar enough. Buckets that
+still hold several groups in the end are finished by an exact join.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from rinkwise.llm.words import blocks, mix, shingles, words
 
 BINS = 128
 BAND = 4
+COUNTER_BITS = 20
 
 
 def densify(bins: np.ndarray, filled: np.ndarray) -> np.ndarray:
@@ -118,7 +120,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     the most buckets with others, usually the original of a group of edited
     copies. Then every bucket that still holds several groups draws another hub,
     which is compared with the members of the other groups, until such a round
-    joins nothing.
+    joins nothing. What is left in buckets of several groups is compared exactly.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = saved(
@@ -157,6 +159,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         stars = members.join(hubs, "band").where(F.col("group") != F.col("hub.group"))
         found = _confirmed(docs, stars.select(F.col("hub.doc_id").alias("hub"), "doc_id"), width, percent)
         links = links.union(found)
+    members = shared.join(grouped, shared.doc_id == grouped.node, "left").select(
+        "band", "doc_id", F.coalesce("component", "doc_id").alias("group")
+    )
+    mixed = members.groupBy("band").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b")
+    unsettled = saved(members.join(mixed, "band", "left_semi").select("doc_id", "group").distinct(), "unsettled")
+    found = _confirmed(docs, _close_pairs(docs, unsettled, width, percent), width, percent)
+    if not found.isEmpty():
+        grouped = small_side(saved(connected_components(links.union(found)), "components"))
     groups = classes.join(grouped, classes.doc_id == grouped.node, "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component_id")
     )
@@ -168,6 +178,85 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
 
 
+def _count_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    for batch in batches:
+        for sets in _sets(batch.column(1), width):
+            counts += np.bincount((np.concatenate(sets) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(counts))
+    there = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(counts[there])], ["counter", "n"])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], width: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The shingles of which two similar sets share at least one, with each one's place from the rarest on."""
+    for batch in batches:
+        row = 0
+        for sets in _sets(batch.column(1), width):
+            rows, shingle, place, size, short = [], [], [], [], []
+            for i, one in enumerate(sets):
+                n = len(one)
+                # Similar sets share percent % of the longer one, and 2 percent / (100 + percent) of the shorter one.
+                first, fewer = n - -(-percent * n // 100) + 1, n - -(-2 * percent * n // (100 + percent)) + 1
+                order = np.lexsort((one, counts[(one >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]))[:first]
+                rows.append(np.full(len(order), row + i))
+                shingle.append(one[order].view(np.int64))
+                place.append(np.arange(len(order)))
+                size.append(np.full(len(order), n))
+                short.append(np.arange(len(order)) < fewer)
+            at = pa.array(np.concatenate(rows))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(at), batch.column(2).take(at), *(pa.array(np.concatenate(x)) for x in (shingle, place, size, short))],
+                ["doc_id", "group", "shingle", "place", "size", "short"],
+            )
+            row += len(sets)
+
+
+def _close_pairs(docs: DataFrame, grouped: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (hub, doc_id) of different groups, among them all that are similar enough.
+
+    ``grouped`` has doc_id and group. Shingles are put in order from the rarest on;
+    similar sets must share one of their first, and enough can follow it on both sides.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select("doc_id", "text").join(small_side(grouped), "doc_id").select("doc_id", "text", "group")
+    # Any common order gives all pairs, so counters that several shingles share do no harm.
+    table = (
+        texts.mapInArrow(lambda batches: _count_shingles(batches, width), "counter long, n long")
+        .groupBy("counter")
+        .agg(F.sum("n").alias("n"))
+        .toPandas()
+    )
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    counts[table.counter.to_numpy(np.int64)] = table.n
+    rare = saved(
+        texts.mapInArrow(
+            lambda batches: _rarest(batches, width, percent, counts),
+            f"doc_id {kind}, group {kind}, shingle long, place long, size long, short boolean",
+        ).distinct(),
+        "rare-shingles",
+    )
+    # A large group can hold a shingle that few others have; its members are not compared with each other.
+    spread = (
+        rare.groupBy("shingle")
+        .agg(F.min("group").alias("a"), F.max("group").alias("b"), F.mode("group").alias("main"), F.bool_or("short").alias("any"))
+        .where("a != b AND any")
+        .select("shingle", "main")
+    )
+    rare = saved(rare.join(spread, "shingle").withColumn("outside", F.col("group") != F.col("main")).drop("main"), "shared-shingles")
+    close = F.expr(
+        "a.group != b.group AND (a.size < b.size OR a.size = b.size AND a.doc_id < b.doc_id)"
+        f" AND 100 * a.size >= {percent} * b.size"
+        f" AND {100 + percent} * least(a.size - a.place, b.size - b.place) >= {percent} * (a.size + b.size)"
+    )
+    sides = [("short AND outside", "true"), ("short AND NOT outside", "outside")]
+    one, other = (
+        rare.where(a).alias("a").join(rare.where(b).alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & close)
+        .select(F.col("a.doc_id").alias("hub"), F.col("b.doc_id").alias("doc_id"))
+        for a, b in sides
+    )
+    return one.union(other)
+
+
 def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (hub, doc_id) whose full sets of shingles are similar enough."""
     kind = docs.schema["doc_id"].dataType.simpleString()

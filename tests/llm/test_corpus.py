@@ -56,6 +56,16 @@ def test_near_duplicates_match_brute_force(docs, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_near_copies_among_many_similar_texts_are_found(spark):
+    # Forms filled in with 22 invented words each; alike to 78%. Forty have a copy with the same first four words, alike to 81%.
+    form = invented(20, 181).split()
+    filled = [invented(100 + i, 22).split() for i in range(600)]
+    filled += [words[:4] + invented(1000 + i, 18).split() for i, words in enumerate(filled[:40])]
+    docs = spark.createDataFrame([(i, " ".join(form[:90] + x + form[90:])) for i, x in enumerate(filled)], "doc_id long, text string")
+    rows = near_duplicates(docs, width=4).where("NOT kept").collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in rows) == [(600 + i, i) for i in range(40)]
+
+
 def test_components_join_long_chains(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(30)] + [(50, 51), (51, 52), (7, 7)], "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
