@@ -52,7 +52,7 @@ def _nearest(ids: np.ndarray, vectors: np.ndarray, most: int) -> tuple[np.ndarra
 
 def _cells(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     """Halve a slab by random directions down to small cells and link each vector within its cell."""
-    parts = [(batch.column(0).to_numpy(), _vectors(batch.column(1), np.float16)) for batch in batches if len(batch)]
+    parts = [(batch.column(0).to_numpy(), _vectors(batch.column(1), np.float32)) for batch in batches if len(batch)]
     if not parts:
         return
     ids, vectors = (np.concatenate(x) for x in zip(*parts))
@@ -75,7 +75,7 @@ def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(batch):
             continue
         via, ids, least = (batch.column(k).to_numpy() for k in (0, 1, 2))
-        vectors = _vectors(batch.column(3), np.float16)
+        vectors = _vectors(batch.column(3), np.float32)
         cuts = np.flatnonzero(np.diff(via, prepend=via[0] - 1)).tolist() + [len(via)]
         found: tuple[list, list, list] = ([], [], [])
         for a, b in zip(cuts, cuts[1:]):
@@ -110,8 +110,8 @@ def _merged(lists: DataFrame, most: int = DEGREE) -> DataFrame:
 
 
 def usable_vectors(table: DataFrame) -> DataFrame:
-    """Vectors without null or non-finite components that are not zero: vec_id, vector (64-bit), half
-    (16-bit) and sides (its products with a few random directions).
+    """Vectors without null or non-finite components that are not zero: vec_id, vector (64-bit), scaled
+    (32-bit) and sides (its products with a few random directions).
 
     Where lengths differ, only vectors of the most common length are usable. Of
     rows with equal vec_id one is kept.
@@ -125,16 +125,16 @@ def usable_vectors(table: DataFrame) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = batch.column(1).flatten().to_numpy().reshape(len(batch), -1)
-            # Scaled by a power of two, components of any size fit 16 bits; a common scale keeps the order.
-            halves = [pa.array([row.tobytes() for row in x], pa.binary()) for x in (matrix, (matrix / scale).astype(np.float16))]
+            # Scaled by a power of two, components of any size fit 32 bits; a common scale keeps the order.
+            copies = [pa.array([row.tobytes() for row in x], pa.binary()) for x in (matrix, (matrix / scale).astype(np.float32))]
             sides = np.random.default_rng(0).normal(size=(matrix.shape[1] if len(batch) else 0, FORESTS))
             sides = pa.array((matrix @ sides).tolist() if len(batch) else [], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *halves, sides], ["vec_id", "vector", "half", "sides"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *copies, sides], ["vec_id", "vector", "scaled", "sides"])
 
     fine = fine.where(F.size("vector") == (common["n"] if common else 0)).dropDuplicates(["vec_id"])
     largest = fine.agg(F.max(F.array_max(F.transform("vector", F.abs)))).first()[0] or 1.0
     scale = 2.0 ** np.ceil(np.log2(largest))
-    return saved(fine.mapInArrow(pack, "vec_id long, vector binary, half binary, sides array<double>"), "vectors")
+    return saved(fine.mapInArrow(pack, "vec_id long, vector binary, scaled binary, sides array<double>"), "vectors")
 
 
 def neighbour_graph(vectors: DataFrame, rounds: int = 3) -> DataFrame:
@@ -145,7 +145,7 @@ def neighbour_graph(vectors: DataFrame, rounds: int = 3) -> DataFrame:
     for seed in range(FORESTS):
         # Range partitions are even, and the hash parts equal vectors.
         dealt = vectors.repartitionByRange(slabs, F.col("sides")[seed], F.xxhash64("vec_id")) if slabs > 1 else vectors.coalesce(1)
-        lists = dealt.select("vec_id", "half").mapInArrow(lambda batches, seed=seed: _cells(batches, seed), _GRAPH)
+        lists = dealt.select("vec_id", "scaled").mapInArrow(lambda batches, seed=seed: _cells(batches, seed), _GRAPH)
         starts = lists if starts is None else starts.union(lists)
     graph = _merged(starts)
     for turn in range(rounds):
@@ -159,7 +159,7 @@ def neighbour_graph(vectors: DataFrame, rounds: int = 3) -> DataFrame:
         known = graph.select("vec_id", F.element_at("scores", -1).alias("least")).join(vectors, "vec_id")
         found = (
             meetings.join(known, "vec_id")
-            .select("via", "vec_id", "least", "half")
+            .select("via", "vec_id", "least", "scaled")
             .repartition("via")
             .sortWithinPartitions("via")
             .mapInArrow(_introduce, _GRAPH)
@@ -205,10 +205,10 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, most: int = 20, hops:
             .select("query_id", F.explode("near").alias("vec_id"))
             .distinct()
             .join(reached.select("query_id", "vec_id"), ["query_id", "vec_id"], "left_anti")
-            .join(vectors.select("vec_id", "half"), "vec_id")
-            .join(asked.select(F.col("vec_id").alias("query_id"), F.col("half").alias("query")), "query_id")
-            .select("query_id", "vec_id", "half", "query")
-            .mapInArrow(_products(np.float16, np.float32), "query_id long, vec_id long, score float")
+            .join(vectors.select("vec_id", "scaled"), "vec_id")
+            .join(asked.select(F.col("vec_id").alias("query_id"), F.col("scaled").alias("query")), "query_id")
+            .select("query_id", "vec_id", "scaled", "query")
+            .mapInArrow(_products(np.float32, np.float32), "query_id long, vec_id long, score float")
             .groupBy(F.col("query_id").alias("vec_id"))
             .agg(F.collect_list(F.struct("vec_id", "score")).alias("found"))
             .select("vec_id", F.col("found.vec_id").alias("near"), F.col("found.score").alias("scores"))

@@ -231,3 +231,13 @@ def test_neighbours_match_brute_force(spark):
         mine = sorted((r["rank"], r["vec_id"], r["score"]) for r in got if r["query_id"] == q)
         assert [m[1] for m in mine] == ids[best].tolist() and np.allclose([m[2] for m in mine], score[best])
     assert len(got) == 10 and nearest_vectors(table.limit(0), table.select(F.col("vec_id").alias("query_id"))).count() == 0
+
+
+def test_one_huge_vector_leaves_the_others_neighbours(spark):
+    vectors = np.random.default_rng(6).normal(size=(300, 8))
+    vectors[299] *= 1e9
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest_vectors(table, spark.createDataFrame([(0,), (20,)], "query_id long"), 5, hops=1).collect()
+    for q in (0, 20):
+        best = [i for i in np.argsort(-(vectors @ vectors[q])).tolist() if i != q][:5]
+        assert [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == q] == best
