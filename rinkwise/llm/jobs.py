@@ -14,6 +14,7 @@ from rinkwise.llm.near_duplicates import near_duplicates
 from rinkwise.llm.neighbours import nearest_vectors
 from rinkwise.llm.ordering import word_count
 from rinkwise.llm.packing import pack_documents
+from rinkwise.llm.periodic_runs import periodic_runs
 from rinkwise.sources.tables import table_path
 
 
@@ -93,3 +94,28 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     table = _read(spark, root, "embeddings")
     queries = table.where(F.col("vec_id") % 20 == 0).select(F.col("vec_id").alias("query_id"))
     return nearest_vectors(table, queries)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document its periodic runs: their number, the one with most periods, and digests of all runs and the rest.
+
+    Of runs with equally many periods the first counts. Without any run its columns are null.
+    """
+    most = F.reduce(
+        "runs",
+        F.get("runs", F.lit(0)),
+        lambda best, run: F.when(run.length * best.period > best.length * run.period, run).otherwise(best),
+    )
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return (
+        periodic_runs(docs)
+        .withColumn("most", most)
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "most.*",
+            F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )

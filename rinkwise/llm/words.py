@@ -1,8 +1,8 @@
 """Whole Arrow batches of text as NumPy arrays: words, hashes and shingles.
 
 Words are runs of characters other than space, tab, line feed, vertical tab,
-form feed and carriage return; A-Z count as a-z. Everything here works on the
-UTF-8 bytes of many documents at once, in blocks of bounded size.
+form feed and carriage return; A-Z count as a-z unless told otherwise. Everything
+here works on the UTF-8 bytes of many documents at once, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
-_BYTE_VALUES = np.random.default_rng(20_231).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
+_CASED_VALUES = np.random.default_rng(20_231).integers(1, 2**63, 256, dtype=np.uint64)
+_BYTE_VALUES = _CASED_VALUES[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
@@ -87,7 +88,14 @@ class Words:
     offsets: np.ndarray
 
 
-def words(block: Block) -> Words:
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the values in each stretch ``starts[i]`` to ``ends[i]``; equal stretches get equal hashes."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power(_BASE, len(values)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(values) + 1)[starts])
+
+
+def words(block: Block, fold_case: bool = True) -> Words:
     """Find and hash every word of a block."""
     data, bounds = block.data, block.offsets
     n = len(data)
@@ -104,9 +112,7 @@ def words(block: Block) -> Words:
     after[-1], after[:-1] = False, inside[1:]
     after[first[1:] - 1] = False
     ends = np.flatnonzero(inside & ~after) + 1
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _power(_BASE, n), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power(_INVERSE, n)[starts])
+    hashes = run_hashes((_BYTE_VALUES if fold_case else _CASED_VALUES)[data], starts, ends)
     return Words(starts, ends, hashes, np.searchsorted(starts, bounds))
 
 
