@@ -15,6 +15,7 @@ from rinkwise.llm.neighbours import nearest_vectors
 from rinkwise.llm.ordering import word_count
 from rinkwise.llm.packing import pack_documents
 from rinkwise.llm.periodic_runs import periodic_runs
+from rinkwise.llm.token_alignment import add_link_support, align_tokenizers, read_file
 from rinkwise.sources.tables import table_path
 
 
@@ -119,3 +120,17 @@ def run_report(docs: DataFrame) -> DataFrame:
             F.sha2("collapsed", 256).alias("collapsed_sha256"),
         )
     )
+
+
+def token_alignment(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in every document.
+
+    ``folder`` holds both tokenizers and is the one that TOKENIZER_DIR names by default.
+    The groups of corresponding tokens come as a digest.
+    """
+    files = read_file(folder, "byte_bpe_50k.json"), read_file(folder, "piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = align_tokenizers(_read(spark, root, "documents"), *files).withColumn("groups_sha256", digest)
+    return add_link_support(aligned.drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
