@@ -15,6 +15,8 @@ from rinkwise.llm.neighbours import nearest_vectors
 from rinkwise.llm.ordering import word_count
 from rinkwise.llm.packing import pack_documents
 from rinkwise.llm.periodic_runs import periodic_runs
+from rinkwise.llm.rule_votes import add_quality, text_statistics
+from rinkwise.llm.storage import saved
 from rinkwise.llm.token_alignment import add_link_support, align_tokenizers, read_file
 from rinkwise.sources.tables import table_path
 
@@ -134,3 +136,18 @@ def token_alignment(spark: SparkSession, root: str, folder: str | None = None) -
     return add_link_support(aligned.drop("groups")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
+
+
+def document_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents to keep by the votes of quality rules, with the counts that the rules judge.
+
+    Documents of fewer than 50 words, or of which over half the words are in repeated phrases, always go.
+    """
+    rated = add_quality(saved(text_statistics(_read(spark, root, "documents")), "text-statistics"))
+    failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
+    return rated.select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        failed.alias("base_failed"),
+        (~failed & (F.col("quality") >= 0.5)).alias("kept"),
+        "quality",
+    )
