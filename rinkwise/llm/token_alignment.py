@@ -85,14 +85,17 @@ def group_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     size, i, j = len(a), 0, 0
     stretches, irregular = [], []
     while i < size:
-        x, y, step = 8 * i, 8 * j, 8
+        # Offsets take 8 bytes; the first step compares eight of them.
+        x, y, step = 8 * i, 8 * j, 64
         while raw_a[x : x + step] == raw_b[y : y + step] and x < 8 * size:
             x, y, step = x + step, y + step, 2 * step
         while step > 8:
-            step //= 2
+            step >>= 1
             if raw_a[x : x + step] == raw_b[y : y + step]:
                 x, y = x + step, y + step
-        equal = min(x // 8, size) - i
+        equal = x // 8 - i
+        if i + equal > size:
+            equal = size - i
         stretches.append((i, j, equal))
         i, j = i + equal, j + equal
         if i == size:
@@ -153,16 +156,20 @@ def _links(text: np.ndarray, a: np.ndarray, b: np.ndarray, count_a: np.ndarray,
     begin, end = (np.searchsorted(right[0], left[0], side) for side in ("left", "right"))
     width = end - begin
     at = np.repeat(begin - np.cumsum(width) + width, width) + np.arange(width.sum())
-    columns = [
-        np.concatenate([text[single], np.repeat(text[left[0]], width)]),
-        np.concatenate([a[~some_a], np.repeat(left[1], width)]),
-        np.concatenate([b[~some_b], right[1][at]]),
-    ]
+    size_a, size_b = int(a.max(initial=0)) + 1, int(b.max(initial=0)) + 1
+    key = np.concatenate(
+        [
+            (text[single] * size_a + a[~some_a]) * size_b + b[~some_b],
+            np.repeat((text[left[0]] * size_a + left[1]) * size_b, width) + right[1][at],
+        ]
+    )
     times = np.concatenate([np.ones(single.sum(), np.int64), np.repeat(left[2], width) * right[2][at]])
-    order = np.lexsort(columns[::-1])
-    columns = [column[order] for column in columns]
-    new = np.flatnonzero(np.any([np.diff(column, prepend=-1) != 0 for column in columns], axis=0))
-    return [*(column[new] for column in columns), np.add.reduceat(times[order], new) if len(new) else times]
+    order = np.argsort(key)
+    key = key[order]
+    new = np.flatnonzero(np.diff(key, prepend=-1))
+    key = key[new]
+    pair = key // size_b
+    return [pair // size_a, pair % size_a, key % size_b, np.add.reduceat(times[order], new) if len(new) else times]
 
 
 def _written(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, texts: np.ndarray) -> pa.Array:
