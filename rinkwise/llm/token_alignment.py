@@ -96,7 +96,7 @@ def group_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         equal = x // 8 - i
         if i + equal > size:
             equal = size - i
-        stretches.append((i, j, equal))
+        stretches += (i, j, equal)
         i, j = i + equal, j + equal
         if i == size:
             break
@@ -109,7 +109,7 @@ def group_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                 j += 1
                 end_b = ends_b[j]
         i, j = i + 1, j + 1
-        irregular.append((i, j))
+        irregular += (i, j)
     first_a, first_b, equal = np.array(stretches, np.int64).reshape(-1, 3).T
     closed = np.array(irregular, np.int64).reshape(-1, 2).T
     # A stretch gives one group for each of its tokens, and one more for the irregular group after it.
