@@ -10,12 +10,13 @@ from rinkwise.operators.metrics import METRIC_COLUMNS, quality_metrics
 from rinkwise.sources.schemas import EVENT_KEY
 
 
-def evaluation_frame(current_shots: DataFrame) -> DataFrame:
+def evaluation_frame(current_shots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Current shots of any non-null class but blocked, labelled, with their stored score.
 
     Wider than the feature rows: shot type, shooter and strength are not
     tested, so unscored and unknown-shooter shots stay. Extra columns
-    (strength, team, shooter, shot type, season type) serve the breakdowns.
+    (strength, team, shooter, shot type, season type, and those in ``keep``) serve the
+    breakdowns.
     """
     cls = F.col("class")
     return current_shots.filter(cls.isNotNull() & (cls != F.lit("blocked-shot"))).select(
@@ -28,6 +29,7 @@ def evaluation_frame(current_shots: DataFrame) -> DataFrame:
         "athlete_uid",
         "shot",
         "danger",
+        *keep,
     )
 
 

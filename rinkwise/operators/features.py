@@ -9,7 +9,7 @@ shooters and out-of-scope shots still serve as context.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkwise.functions.columns import (
@@ -17,6 +17,7 @@ from rinkwise.functions.columns import (
     PREV_EVENT_CODES,
     REBOUND_CLASSES,
     SHOT_TYPE_CODES,
+    clock_seconds,
     code_of,
     eligible_shot,
     goal_label,
@@ -24,7 +25,7 @@ from rinkwise.functions.columns import (
     strength_digit,
 )
 from rinkwise.operators.joins import join_dimension
-from rinkwise.operators.timeline import timeline_rows, with_previous_event
+from rinkwise.operators.timeline import GAME_KEY, timeline_rows, with_previous_event
 from rinkwise.sources.schemas import EVENT_KEY
 
 SITUATION_FEATURES = ["advantage", "total", "offwing", "empty_net", "behind_net", "shot"]
@@ -44,6 +45,8 @@ PREVIOUS_FEATURES = [
     "y_change",
 ]
 FEATURES = SITUATION_FEATURES + GEOMETRY_FEATURES + PREVIOUS_FEATURES
+# What a game's state adds; the twenty features leave it out on purpose.
+CONTEXT_FEATURES = ["period", "seconds_left", "home", "lead"]
 FEATURE_COLUMNS = EVENT_KEY + FEATURES + ["goal"]
 
 # Gap in seconds within which a shot counts as a rebound, or a rush after the neutral zone.
@@ -200,3 +203,26 @@ def shot_features(
     scope_filter(scope)
     context = shot_context(shots, faceoffs, hits, possessions, games, collapse_copies)
     return compute_features(eligible_context(context, bios, scope))
+
+
+def with_game_context(shots: DataFrame) -> DataFrame:
+    """Add what a shot's game looked like: period, seconds left in it, home side and lead.
+
+    ``shots`` holds all current shots, since every goal counts for the score, with
+    ``time_remaining`` as clock text. The lead is the goals of the shot's team so far minus
+    those of any other, without the shot itself; goals of an unknown team count for nobody.
+    """
+    so_far = Window.partitionBy(*GAME_KEY).orderBy("sequence").rowsBetween(Window.unboundedPreceding, -1)
+    own_so_far = Window.partitionBy(*GAME_KEY, "team_uid").orderBy("sequence").rowsBetween(Window.unboundedPreceding, -1)
+    # A goal without a place in the game has no shots after it.
+    scored = (F.col("class") == "goal") & F.col("team_uid").isNotNull() & F.col("sequence").isNotNull()
+    rows = shots.withColumn("scored", F.when(scored, 1).otherwise(0))
+    goals, own = (F.coalesce(F.sum("scored").over(w), F.lit(0)) for w in (so_far, own_so_far))
+    return rows.withColumns(
+        {
+            "period": F.col("period_number").cast("int"),
+            "seconds_left": clock_seconds("time_remaining"),
+            "home": F.col("home").cast("int"),
+            "lead": F.when(F.col("team_uid").isNotNull(), 2 * own - goals).cast("int"),
+        }
+    ).drop("scored")

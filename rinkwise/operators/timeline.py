@@ -33,7 +33,7 @@ PREVIOUS_COLUMNS = ["time_elapsed", "event_type", "zone", "x", "y"]
 CONTEXT_COLUMNS = TIMELINE_COLUMNS + [f"prev_{c}" for c in PREVIOUS_COLUMNS]
 
 # Attributes that shot rows carry through the union so features need no join back.
-SHOT_CARRY = ["strength", "shot", "class", "athlete_uid", "goal_probability"]
+SHOT_CARRY = ["strength", "shot", "class", "athlete_uid", "team_uid", "home", "time_remaining", "goal_probability"]
 
 
 def restrict_to_games(df: DataFrame, games: DataFrame | None) -> DataFrame:
@@ -94,9 +94,9 @@ def timeline_rows(
 
     Inputs are landed (versioned) tables; each is folded to its current rows.
     Faceoff and hit participants collapse to distinct projections; possessions
-    and shots, blocked ones included, stay as they are. Shot rows keep
-    ``strength``, ``shot``, ``class``, ``athlete_uid`` and ``goal_probability``
-    and are flagged by ``is_shot``; other rows have nulls there.
+    and shots, blocked ones included, stay as they are. Shot rows keep the
+    columns of ``SHOT_CARRY`` and are flagged by ``is_shot``; other rows have
+    nulls there.
     """
     fo = _project(_current(faceoffs, "faceoffs", games, collapse_copies), F.lit("faceoff"))
     fo = fo.distinct()

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkwise.functions.columns import evaluation_scope
+from rinkwise.functions.columns import clock_seconds, evaluation_scope
 from rinkwise.operators import features as feat
+from rinkwise.operators import shifts
 from rinkwise.operators import timeline as tl
 from rinkwise.operators.versions import current_rows
 from rinkwise.sources.schemas import EVENT_KEY
@@ -194,3 +195,22 @@ def feature_null_profile(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
         F.coalesce("nulls", F.lit(0)).cast("long").alias("nulls"),
     )
+
+
+def _eligible_shots(t: Tables, shots: DataFrame, scope: str | None) -> DataFrame:
+    """The feature rows' shots without their previous event, so only shots and bios are read."""
+    return feat.eligible_context(shots.withColumn("event_type", F.col("class")), t.raw("bios"), scope)
+
+
+def shot_context_features(spark: SparkSession, root: str, scope: str | None = None) -> DataFrame:
+    """Period, seconds left, home side and lead of each feature row: what the model leaves out."""
+    t = Tables(spark, root)
+    shots = feat.with_game_context(current_rows(tl.by_game(t.raw("shots")), "shots"))
+    return _eligible_shots(t, shots, scope).select(*EVENT_KEY, *feat.CONTEXT_FEATURES)
+
+
+def shot_shift_features(spark: SparkSession, root: str, scope: str | None = None) -> DataFrame:
+    """How long the shooter, team-mates and opponents of each feature row had been on the ice."""
+    t = Tables(spark, root)
+    shots = t.current("shots").withColumn("time_elapsed", clock_seconds("time_elapsed"))
+    return shifts.shot_shift_features(_eligible_shots(t, shots, scope), t.raw("shifts"), t.raw("bios"))

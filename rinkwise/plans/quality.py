@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rinkwise.operators.versions import current_rows, drop_null_keys, version_history
 from rinkwise.sources import loading
-from rinkwise.sources.schemas import EVENT_KEY, EVENT_TABLES, SCHEMAS, VERSION_KEYS
+from rinkwise.sources.schemas import EVENT_KEY, EVENT_TABLES, REPORTED_TABLES, SCHEMAS, VERSION_KEYS
 from rinkwise.sources.tables import Tables, run_folder, shared_dir
 
 UTC = dt.timezone.utc
@@ -140,7 +140,7 @@ def load_typed_tables(spark: SparkSession, root: str, out: str | None = None) ->
     """
     folder = _fresh(spark, out, "typed")
     parts = []
-    for table in SCHEMAS:
+    for table in REPORTED_TABLES:
         loaded = loading.load_table(spark, root, table).withColumn(
             "quality",
             F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")),
@@ -160,7 +160,7 @@ def load_typed_tables(spark: SparkSession, root: str, out: str | None = None) ->
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     """Key, not-null and length breaches per table as a data-quality report."""
     t = Tables(spark, root)
-    parts = [loading.constraint_violations(t.raw(table), table) for table in SCHEMAS]
+    parts = [loading.constraint_violations(t.raw(table), table) for table in REPORTED_TABLES]
     return reduce(DataFrame.unionByName, parts)
 
 

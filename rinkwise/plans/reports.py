@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkwise.functions.columns import evaluation_scope, scope_filter, situation
+from rinkwise.functions.columns import clock_seconds, evaluation_scope, scope_filter, situation
 from rinkwise.operators import evaluation as ev
 from rinkwise.operators.features import eligible_context, shot_context
 from rinkwise.operators.joins import join_dimension
 from rinkwise.operators.metrics import binned_auc
+from rinkwise.operators.shifts import on_ice_totals
 from rinkwise.operators.versions import current_rows
 from rinkwise.sources.schemas import EVENT_KEY
 from rinkwise.sources.tables import Tables
@@ -386,3 +387,34 @@ def danger_goal_rates(spark: SparkSession, root: str) -> DataFrame:
         F.avg("prediction").alias("mean_probability"),
         F.count_if(F.col("prediction").isNotNull()).alias("scored"),
     )
+
+
+def on_ice_expected(spark: SparkSession, root: str) -> DataFrame:
+    """Per season, team and player: time on the ice, and goals and expected goals during it.
+
+    A player's shots against are those of any other team. Games that no schedule names are
+    left out.
+    """
+    t = Tables(spark, root)
+    shots = ev.evaluation_frame(t.current("shots"), keep=("period_number", "time_elapsed")).where(
+        "prediction IS NOT NULL AND team_uid IS NOT NULL"
+    )
+    games = t.current("schedules").groupBy("game_uid").agg(F.max("season_uid").alias("season_uid"))
+    totals = on_ice_totals(shots.withColumn("time_elapsed", clock_seconds("time_elapsed")), t.raw("shifts"))
+    sums = ["seconds", "goals_for", "expected_for", "goals_against", "expected_against"]
+    per = (
+        totals.join(games, "game_uid")
+        .groupBy("season_uid", "team_uid", "athlete_uid")
+        .agg(F.count("*").alias("games"), *[F.sum(c).alias(c) for c in sums])
+    )
+    names = t.raw("bios").select("athlete_uid", "full_name")
+    both = F.col("expected_for") + F.col("expected_against")
+    return join_dimension(per, names, "athlete_uid", "left").select(
+        "season_uid",
+        "team_uid",
+        "athlete_uid",
+        "full_name",
+        "games",
+        *sums,
+        (F.col("expected_for") / F.nullif(both, F.lit(0.0))).alias("expected_share"),
+    )

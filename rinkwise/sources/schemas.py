@@ -97,6 +97,17 @@ SCHEMAS: dict[str, StructType] = {
         StructField("culprit", BooleanType()),
         *AUDIT_FIELDS,
     ),
+    "shifts": _table(
+        StructField("game_uid", LongType()),
+        StructField("athlete_uid", LongType()),
+        StructField("team_uid", LongType()),
+        StructField("period", IntegerType()),
+        StructField("start", StringType()),
+        StructField("end", StringType()),
+        StructField("duration", StringType()),
+        StructField("shift", IntegerType()),
+        *AUDIT_FIELDS,
+    ),
     "schedules": _table(
         StructField("season_uid", LongType()),
         StructField("season_type", IntegerType()),
@@ -161,6 +172,7 @@ KEYS: dict[str, list[str]] = {
     "hits": EVENT_KEY + ["athlete_uid"],
     "possessions": EVENT_KEY + ["athlete_uid"],
     "penalties": EVENT_KEY + ["athlete_uid"],
+    "shifts": ["game_uid", "athlete_uid", "period", "shift"],
     "schedules": ["game_uid", "season_uid", "season_type", "team_uid"],
     "bios": ["athlete_uid"],
     "teams": ["team_uid"],
@@ -176,11 +188,14 @@ VERSION_KEYS: dict[str, list[str]] = {
     "hits": EVENT_KEY + ["athlete_uid"],
     "possessions": EVENT_KEY + ["athlete_uid"],
     "penalties": EVENT_KEY + ["athlete_uid"],
+    "shifts": ["game_uid", "athlete_uid", "period", "shift"],
     "schedules": ["game_uid", "team_uid"],
 }
 
 EVENT_TABLES = ["shots", "faceoffs", "hits", "possessions", "blocks", "penalties"]
 TABLES = list(SCHEMAS)
+# Tables of the core feed, whose loads and constraints are reported; shifts are an addition to it.
+REPORTED_TABLES = [t for t in TABLES if t != "shifts"]
 
 # Character limits of text columns (created/modified source apply to every table).
 LENGTH_LIMITS: dict[str, dict[str, int]] = {
