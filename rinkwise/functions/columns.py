@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, NumericType
 
 # The attacked net; coordinates are normalised so every team shoots at it.
 NET_X = 89.0
@@ -109,3 +110,15 @@ def eligible_shot(cls: Column | str = "class", shot: Column | str = "shot") -> C
 def goal_label(cls: Column | str = "class") -> Column:
     c = F.col(cls) if isinstance(cls, str) else cls
     return F.when(c == F.lit("goal"), F.lit(1)).otherwise(F.lit(0))
+
+
+def checked_cast(value: Column, source: DataType, target: DataType) -> tuple[Column, Column]:
+    """A value cast to ``target``, null where it does not fit, and whether it did not.
+
+    A fraction does not fit a whole-number type, neither as a number nor as text.
+    """
+    typed = value.try_cast(target)
+    bad = value.isNotNull() & typed.isNull()
+    if isinstance(target, IntegralType) and (isinstance(source, NumericType) or source.typeName() == "string"):
+        bad = bad | F.coalesce(typed.cast("double") != value.try_cast("double"), F.lit(False))
+    return typed, bad

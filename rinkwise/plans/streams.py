@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkwise.model import jobs
+from rinkwise.model.nightly import NightlyTables
 from rinkwise.operators import selection as sel
 from rinkwise.plans.modeling import ensure_model, stores_for
 from rinkwise.sources.tables import Tables, run_folder
@@ -27,7 +28,7 @@ def stream_merge_shot_versions(spark: SparkSession, root: str) -> DataFrame:
     """The current shots table kept up to date from the shot feed read as a stream."""
     base = _folder(spark, "merge_shots")
     st.merge_shot_stream(spark, st.feed_path(spark, root, "shots"), f"{base}/current", f"{base}/checkpoint")
-    return st.read_current(spark, f"{base}/current")
+    return st.current_table(spark, f"{base}/current").read()
 
 
 def stream_changed_games(spark: SparkSession, root: str, scope: str | None = None) -> DataFrame:
@@ -55,8 +56,6 @@ def stream_score_changed_shots(spark: SparkSession, root: str, scope: str | None
     t = Tables(spark, root)
     context = {n: t.raw(n) for n in ("faceoffs", "hits", "possessions", "bios")}
     base = _folder(spark, "score_shots")
-    scoring.score_stream(
-        spark, st.feed_path(spark, root, "shots"), context, model, scope,
-        f"{base}/arrived", f"{base}/scored", f"{base}/checkpoint",
-    )
-    return scoring.read_scores(spark, f"{base}/scored")
+    tables = NightlyTables.below(spark, base)
+    scoring.score_stream(spark, st.feed_path(spark, root, "shots"), context, model, scope, tables, f"{base}/checkpoint")
+    return tables.scores.read()

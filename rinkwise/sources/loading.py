@@ -11,31 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType
 
+from rinkwise.functions.columns import checked_cast
 from rinkwise.sources.schemas import (
     AUDIT_COLUMNS,
+    KEYS,
     LENGTH_LIMITS,
     SCHEMAS,
     SOURCE_LENGTH_LIMIT,
 )
 from rinkwise.sources.tables import table_path
 
-# Keys whose uniqueness the data-quality report checks, as the table definitions state them.
-CONSTRAINT_KEYS: dict[str, list[str]] = {
-    "shots": ["season_uid", "season_type", "game_uid", "sequence"],
-    "blocks": ["season_uid", "season_type", "game_uid", "sequence"],
-    "faceoffs": ["season_uid", "season_type", "game_uid", "sequence", "athlete_uid"],
-    "hits": ["season_uid", "season_type", "game_uid", "sequence", "athlete_uid"],
-    "possessions": ["season_uid", "season_type", "game_uid", "sequence", "athlete_uid"],
-    "penalties": ["season_uid", "season_type", "game_uid", "sequence", "athlete_uid"],
-    "schedules": ["game_uid", "season_uid", "season_type", "team_uid"],
-    "bios": ["athlete_uid"],
-    "teams": ["team_uid"],
-    "seasons": ["season_uid"],
-    "logs": ["execution", "date"],
-}
-
 
 def typed_with_reason(raw: DataFrame, table: str) -> DataFrame:
     """Cast a landed frame to the declared schema and add ``reason`` (null when accepted)."""
@@ -44,16 +30,12 @@ def typed_with_reason(raw: DataFrame, table: str) -> DataFrame:
     casts, failures = [], []
     for field in schema.fields:
         if field.name in present:
-            src = F.col(field.name)
-            typed = src.try_cast(field.dataType)
-            bad = src.isNotNull() & typed.isNull()
-            if isinstance(raw.schema[field.name].dataType, NumericType) and isinstance(field.dataType, IntegralType):
-                bad = bad | (typed.cast("double") != src.cast("double"))
+            typed, bad = checked_cast(F.col(field.name), raw.schema[field.name].dataType, field.dataType)
             failures.append(F.when(bad, F.lit(f"bad {field.name}")))
         else:
             typed = F.lit(None).cast(field.dataType)
         casts.append(typed.alias(field.name))
-    required = list(dict.fromkeys(CONSTRAINT_KEYS[table] + AUDIT_COLUMNS))
+    required = list(dict.fromkeys(KEYS[table] + AUDIT_COLUMNS))
     cast_error = F.coalesce(*failures) if failures else F.lit(None).cast("string")
     typed_df = raw.select(*casts, cast_error.alias("_cast_error"))
     null_reason = [F.when(F.col(c).isNull(), F.lit(f"null {c}")) for c in required]
@@ -80,7 +62,7 @@ def _length_rules(table: str) -> dict[str, int]:
 
 def constraint_violations(df: DataFrame, table: str) -> DataFrame:
     """Key, not-null and length breaches of one landed table (zero counts included)."""
-    keys = CONSTRAINT_KEYS[table]
+    keys = KEYS[table]
     not_null = list(dict.fromkeys(keys + AUDIT_COLUMNS))
     lengths = _length_rules(table)
     checks: list[tuple[str, str, Column]] = [

@@ -4,19 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rinkwise.model import learner
-from rinkwise.operators.features import shot_features
+from rinkwise.model.nightly import NightlyTables, nightly_run
 from rinkwise.operators.selection import job_name
-from rinkwise.sources.schemas import EVENT_KEY, SCHEMAS
 from rinkwise.streaming.shots import read_feed
 
-SCORES_SCHEMA = (
-    "season_uid long, season_type int, game_uid long, sequence int, goal_probability double, batch long"
-)
-
 
 def score_stream(
     spark: SparkSession,
@@ -24,56 +18,26 @@ def score_stream(
     context: dict[str, DataFrame],
     model: PipelineModel,
     scope: str | None,
-    arrived: str,
-    scored: str,
+    tables: NightlyTables,
     checkpoint: str,
     until_done: bool = True,
 ) -> StreamingQuery:
     """Rescore whole games whenever any of their shots arrives or changes.
 
-    Each micro-batch appends the raw versions it received to ``arrived``,
-    rebuilds the feature rows of the games it touched from the shots arrived so
-    far in their seasons and the other tables as they stand (``context``:
-    faceoffs, hits, possessions, bios), and appends their scores to ``scored``
-    under the batch's number. :func:`read_scores` takes a game's newest batch, so
-    a shot corrected out of the scope loses its score.
+    Each micro-batch is a scoring run of its own on ``tables``: it merges the versions it
+    received, scores the games they touch from the merged shots and the other tables as they
+    stand (``context``: faceoffs, hits, possessions, bios), and logs itself last. A batch that
+    comes again after a failure finds its rows already there and gives the same scores.
     """
     job_name(scope)
-    schema = SCHEMAS["shots"]
+    events = [context[name] for name in ("faceoffs", "hits", "possessions", "bios")]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.write.mode("append").partitionBy("season_uid").parquet(arrived)
-        seasons = [r["season_uid"] for r in batch.select("season_uid").distinct().collect()]
-        games = batch.select("game_uid").distinct()
-        touched = F.col("season_uid").isin([s for s in seasons if s is not None]) | F.col("season_uid").isNull()
-        shots = spark.read.schema(schema).parquet(arrived).select(*schema.names).where(touched)
-        rows = shot_features(
-            shots, context["faceoffs"], context["hits"], context["possessions"],
-            context["bios"], scope, games,
-        )
-        # A row with nothing but the game says that this batch rescored it, even if no shot is left.
-        scores = learner.score(model, rows).unionByName(games, allowMissingColumns=True)
-        scores.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(scored)
-        batch.unpersist()
+        nightly_run(tables, batch, events, scope, lambda rows: learner.score(model, rows))
 
-    writer = read_feed(spark, source).writeStream.foreachBatch(write).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = read_feed(spark, source).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if until_done else writer
     query = writer.start()
     if until_done:
         query.awaitTermination()
     return query
-
-
-def read_scores(spark: SparkSession, scored: str) -> DataFrame:
-    """Every game's scores from the newest batch that touched it, one row per event key."""
-    rows = spark.read.schema(SCORES_SCHEMA).parquet(scored)
-    newest = rows.groupBy("game_uid").agg(F.max("batch").alias("batch"))
-    return (
-        rows.where("sequence IS NOT NULL")
-        .join(newest, ["game_uid", "batch"])
-        .dropDuplicates(EVENT_KEY)
-        .select(*EVENT_KEY, "goal_probability")
-    )

@@ -13,11 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from rinkwise.operators.versions import latest_per_key
+from rinkwise.sources.lasting import LastingTable
 from rinkwise.sources.schemas import EVENT_KEY, SCHEMAS
 from rinkwise.sources.tables import files_in, table_path
 
+# Micro-batches between two folds of a table that a running stream maintains.
+FOLD_EVERY = 100
+
 CURRENT_COLUMNS = [
     *EVENT_KEY,
     "class",
@@ -58,6 +62,11 @@ def _run(query: StreamingQuery, until_done: bool) -> StreamingQuery:
     return query
 
 
+def current_table(spark: SparkSession, folder: str, columns: list[str] = CURRENT_COLUMNS) -> LastingTable:
+    """The table that a merge stream maintains: the latest version of each event key."""
+    return LastingTable(spark, folder, StructType([SCHEMAS["shots"][c] for c in columns]), EVENT_KEY, order="modified_timestamp")
+
+
 def merge_shot_stream(
     spark: SparkSession,
     source: str,
@@ -69,27 +78,25 @@ def merge_shot_stream(
 ) -> StreamingQuery:
     """Keep the current shots table in ``target`` up to date from the feed.
 
-    Each micro-batch appends the versions it received and keeps no state;
-    :func:`read_current` folds them. Use ``until_done`` to process what has
-    landed and stop (``availableNow``), else the query keeps running.
+    Each micro-batch appends the versions it received and keeps no state. Every hundredth
+    one, and the end of a stream that stops (``until_done``, which processes what has landed),
+    folds them into a table with one row per key, so reads do not grow with the history.
     """
+    table = current_table(spark, target, columns)
     feed = read_feed(spark, source, files_per_batch=files_per_batch).select(*columns)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").partitionBy("season_uid").parquet(target)
+        table.commit(batch)
+        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+            table.fold()
 
-    writer = feed.writeStream.foreachBatch(write).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if until_done else writer
-    return _run(writer.start(), until_done)
-
-
-def read_current(spark: SparkSession, target: str, columns: list[str] = CURRENT_COLUMNS) -> DataFrame:
-    """The current table a merge stream maintains (latest row per event key)."""
-    schema = ", ".join(f"`{c}` {SCHEMAS['shots'][c].dataType.simpleString()}" for c in columns)
-    rows = spark.read.schema(schema).parquet(target).select(*columns)
-    return latest_per_key(rows, EVENT_KEY)
+    query = writer.start()
+    if until_done:
+        query.awaitTermination()
+        table.fold()
+    return query
 
 
 def changed_games_stream(
@@ -137,7 +144,7 @@ def read_totals(spark: SparkSession, current: str) -> DataFrame:
     A corrected shot replaces its earlier contribution, and a replayed batch
     changes nothing, since versions are folded before they are counted.
     """
-    return read_current(spark, current, TOTALS_COLUMNS).groupBy("season_uid").agg(
+    return current_table(spark, current, TOTALS_COLUMNS).read().groupBy("season_uid").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("class") == "goal").alias("goals"),
         F.coalesce(F.sum("goal_probability"), F.lit(0.0)).alias("expected"),

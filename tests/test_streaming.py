@@ -26,9 +26,11 @@ def test_merge_stream_restarts_without_loss(spark, data_dir, tmp_path):
     for f in files[2:]:
         shutil.copy(f, feed)
     st.merge_shot_stream(spark, str(feed), target, ck, files_per_batch=1)
-    got = st.read_current(spark, target)
+    table = st.current_table(spark, target)
+    got = table.read()
     want = current_rows(raw, "shots").select(*st.CURRENT_COLUMNS)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    assert table.changes().count() == want.count()
 
 
 def test_season_totals_count_each_key_once(spark, data_dir, tmp_path):

@@ -135,3 +135,12 @@ def test_param_query_binds_parameters_and_counts_each_shot_once(spark, data_dir)
     assert sum(r["attempts"] for r in rows) == attempts(2) > 0
     text = "SELECT count(*) AS n FROM shots WHERE season_type = :kind"
     assert maintenance.param_query(spark, root, text, {"kind": 2}).first()["n"] == attempts(2)
+
+
+def test_fractions_do_not_fit_whole_number_columns(spark):
+    columns = StructType([StructField("n", IntegerType())])
+    for rows, schema in ([(81.7,)], "n double"), ([("81.7",)], "n string"), ([("x",)], "n string"):
+        with pytest.raises(ValueError):
+            writes.cast_batch(spark.createDataFrame(rows, schema), columns)
+    fine = writes.cast_batch(spark.createDataFrame([(81.0,), (None,)], "n double"), columns)
+    assert [r["n"] for r in fine.collect()] == [81, None]
