@@ -5,7 +5,7 @@ into bins, a bin keeps its smallest hash, and empty bins borrow from others
 (optimal densification). Bands of bins are bucket keys. A bucket links its
 members to one hub, so it gives as many candidates as it has members and never
 all pairs. Candidates count only if the full sets are similar enough. Buckets that
-still hold several groups in the end are finished by an exact join.
+still hold several groups after that are finished by an exact join.
 """
 
 from __future__ import annotations
@@ -118,9 +118,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     Equal sets are merged first. A bucket's first hub is the member that shares
     the most buckets with others, usually the original of a group of edited
-    copies. Then every bucket that still holds several groups draws another hub,
-    which is compared with the members of the other groups, until such a round
-    joins nothing. What is left in buckets of several groups is compared exactly.
+    copies. Buckets that then still hold several groups are finished by an exact join
+    of their documents, so no link within a bucket depends on the choice of hubs.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = saved(
@@ -144,30 +143,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     hubs = shared.groupBy("band").agg(F.max(F.struct("weight", "doc_id")).alias("hub"))
     stars = shared.join(hubs, "band").select(F.col("hub.doc_id").alias("hub"), "doc_id")
-    links = found = _confirmed(docs, stars, width, percent)
-    turn = 0
-    while True:
-        grouped = small_side(saved(connected_components(links), "components"))
-        if found.isEmpty():
-            break
-        turn += 1
-        members = shared.join(grouped, shared.doc_id == grouped.node, "left").select(
-            "band", "doc_id", F.coalesce("component", "doc_id").alias("group")
-        )
-        draw = F.xxhash64("band", "doc_id", F.lit(turn)).alias("draw")
-        hubs = members.groupBy("band").agg(F.max(F.struct(draw, "doc_id", "group")).alias("hub"))
-        stars = members.join(hubs, "band").where(F.col("group") != F.col("hub.group"))
-        found = _confirmed(docs, stars.select(F.col("hub.doc_id").alias("hub"), "doc_id"), width, percent)
-        links = links.union(found)
-    members = shared.join(grouped, shared.doc_id == grouped.node, "left").select(
+    grouped = saved(connected_components(_confirmed(docs, stars, width, percent)), "groups")
+    members = shared.join(small_side(grouped), shared.doc_id == grouped.node, "left").select(
         "band", "doc_id", F.coalesce("component", "doc_id").alias("group")
     )
     mixed = members.groupBy("band").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b")
     unsettled = saved(members.join(mixed, "band", "left_semi").select("doc_id", "group").distinct(), "unsettled")
     found = _confirmed(docs, _close_pairs(docs, unsettled, width, percent), width, percent)
     if not found.isEmpty():
-        grouped = small_side(saved(connected_components(links.union(found)), "components"))
-    groups = classes.join(grouped, classes.doc_id == grouped.node, "left").select(
+        one, other = unsettled.toDF("hub", "one"), unsettled.toDF("doc_id", "other")
+        joined = connected_components(found.join(one, "hub").join(other, "doc_id").select("one", "other"))
+        joined = joined.toDF("component", "first")
+        alone = joined.join(grouped, "component", "left_anti").select(F.col("component").alias("node"), "first")
+        grouped = grouped.join(joined, "component", "left").select("node", F.coalesce("first", "component"))
+        grouped = saved(grouped.union(alone).toDF("node", "component"), "joined-groups")
+    groups = classes.join(small_side(grouped), classes.doc_id == grouped.node, "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component_id")
     )
     return (

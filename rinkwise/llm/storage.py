@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from rinkwise.sources.tables import run_folder
 
-BROADCAST_ROWS = 2_000_000
+#: About 10 MB of a table with two or three numbers in a row.
+BROADCAST_ROWS = 250_000
 
 
 def saved(df: DataFrame, label: str) -> DataFrame:
