@@ -25,6 +25,7 @@ from rinkwise.llm.words import blocks, mix, shingles, words
 BINS = 128
 BAND = 4
 COUNTER_BITS = 20
+STRETCH = 4096
 
 
 def densify(bins: np.ndarray, filled: np.ndarray) -> np.ndarray:
@@ -177,6 +178,13 @@ def _count_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
     yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(counts[there])], ["counter", "n"])
 
 
+def _levels(table: pa.Table) -> pa.Table:
+    """One stretch of counters as a byte each: eight times the logarithm of its count."""
+    levels = np.zeros(STRETCH, np.uint8)
+    levels[table["counter"].to_numpy() % STRETCH] = np.minimum(8 * np.log2(table["n"].to_numpy() + 1), 255)
+    return pa.table([table["counter"].slice(0, 1), pa.array([levels.tobytes()])], ["counter", "levels"])
+
+
 def _rarest(batches: Iterator[pa.RecordBatch], width: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The shingles of which two similar sets share at least one, with each one's place from the rarest on."""
     for batch in batches:
@@ -209,15 +217,18 @@ def _close_pairs(docs: DataFrame, grouped: DataFrame, width: int, percent: int)
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text").join(small_side(grouped), "doc_id").select("doc_id", "text", "group")
-    # Any common order gives all pairs, so counters that several shingles share do no harm.
+    # Any common order gives all pairs, so rounded counters that several shingles share do no harm.
+    counted = texts.mapInArrow(lambda batches: _count_shingles(batches, width), "counter long, n long")
     table = (
-        texts.mapInArrow(lambda batches: _count_shingles(batches, width), "counter long, n long")
-        .groupBy("counter")
+        counted.groupBy("counter")
         .agg(F.sum("n").alias("n"))
-        .toPandas()
+        .groupBy(F.floor(F.col("counter") / STRETCH))
+        .applyInArrow(_levels, "counter long, levels binary")
+        .collect()
     )
-    counts = np.zeros(1 << COUNTER_BITS, np.int64)
-    counts[table.counter.to_numpy(np.int64)] = table.n
+    counts = np.zeros(1 << COUNTER_BITS, np.uint8)
+    for first, levels in table:
+        counts[first // STRETCH * STRETCH :][:STRETCH] = np.frombuffer(levels, np.uint8)
     rare = saved(
         texts.mapInArrow(
             lambda batches: _rarest(batches, width, percent, counts),
