@@ -21,8 +21,8 @@ from rinkwise.llm.elias_fano import EliasFano, mapped
 from rinkwise.llm.storage import saved
 from rinkwise.llm.words import blocks, mix, words
 
-BLOCK_BYTES = 16_000_000
-WEIGHT_BLOCKS = 8
+BLOCK_BYTES = 8_000_000
+WEIGHT_BLOCKS = 16
 CODES = 1 << 16
 LOWEST = -24.0
 
@@ -227,7 +227,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
 
     The pair model mixes a pair's share among its context's followers with the
     single word's probability. The mixing weights depend on how common the context
-    is and are fitted on at most 8 blocks of 16 MB; all counts are of all texts.
+    is and are fitted on at most 16 blocks of 8 MB; all counts are of all texts.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     text = F.coalesce("text", F.lit(""))
