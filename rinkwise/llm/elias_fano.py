@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,6 +56,17 @@ class EliasFano:
         zeros = np.concatenate([[0], np.cumsum(64 - unary.reshape(-1, 64).sum(axis=1, dtype=np.int64))])
         return cls(n, low_bits, mapped(low), mapped(high), mapped(zeros))
 
+    def arrays(self, name: str) -> dict[str, np.ndarray]:
+        """All parts as arrays whose names begin with ``name``."""
+        shape = np.array([self.size, self.low_bits])
+        return {f"{name}_{k}": v for k, v in (("shape", shape), ("low", self.low), ("high", self.high), ("zeros", self.zeros))}
+
+    @classmethod
+    def from_arrays(cls, arrays: Mapping[str, np.ndarray], name: str) -> EliasFano:
+        """The sequence whose parts ``arrays`` gave, memory-mapped."""
+        size, low_bits = arrays[f"{name}_shape"].tolist()
+        return cls(size, low_bits, *(mapped(arrays[f"{name}_{k}"]) for k in ("low", "high", "zeros")))
+
     def _lows(self, at: np.ndarray) -> np.ndarray:
         bit = at * self.low_bits
         first, shift = bit >> 3, (bit & 7).astype(np.uint64)

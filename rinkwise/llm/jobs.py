@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkwise.llm.language_codes import fit_language_codes
-from rinkwise.llm.language_model import score_texts
+from rinkwise.llm.language_model import fit_ngrams
 from rinkwise.llm.licenses import license_notices
 from rinkwise.llm.line_quality import fit_line_quality
 from rinkwise.llm.mixing import mix_documents
@@ -86,9 +86,11 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
-    """Log-probability of every document under single words and under the pair model; fold 1 of 5 is held out."""
-    return score_texts(_read(spark, root, "documents"), fold(5) != 1).select(
-        "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    """Log-probability of every document under single words and under the n-gram model; fold 1 of 5 is held out."""
+    docs = _read(spark, root, "documents")
+    held_out = F.coalesce(fold(5) == 1, F.lit(True))
+    return fit_ngrams(docs.where(~held_out)).score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 
 

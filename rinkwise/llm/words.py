@@ -42,6 +42,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def unmix(x: np.ndarray) -> np.ndarray:
+    """The values that ``mix`` turned into these."""
+    back = np.uint64(pow(0xD6E8FEB86659FD93, -1, 2**64))
+    x = (x ^ (x >> np.uint64(32))) * back
+    x = (x ^ (x >> np.uint64(32))) * back
+    return x ^ (x >> np.uint64(32))
+
+
 @dataclass
 class Block:
     """Consecutive texts of a batch: their bytes, one after the other."""

@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from rinkwise.llm.components import connected_components
 from rinkwise.llm.elias_fano import EliasFano
 from rinkwise.llm.fixity import audit_replicas, warc_records
 from rinkwise.llm.language_codes import fit_language_codes
-from rinkwise.llm.language_model import score_texts
+from rinkwise.llm.language_model import fit_ngrams
 from rinkwise.llm.licenses import align, license_notices
 from rinkwise.llm.line_quality import fit_line_quality
 from rinkwise.llm.mixing import mix_documents
@@ -205,17 +206,36 @@ def test_elias_fano_finds_every_value():
         assert (EliasFano.of(values, universe).find(asked) == np.where(there, place, -1)).all()
 
 
-def test_text_scores_match_counts(docs, nothing):
-    rows = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") < 5).collect()}
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_text_scores_match_counts(docs, nothing, order):
+    scored = fit_ngrams(docs.where("doc_id < 5"), order, strength=3.0).score(docs).collect()
+    rows = {r["doc_id"]: r for r in scored}
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
-    tokens = {i: re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower()) + [None] for i, text in texts.items()}
+    tokens = {i: re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower()) + ["\n"] for i, text in texts.items()}
     seen = [t for i in range(1, 5) for t in tokens[i]]
+    grams, contexts = Counter(), Counter()
+    for i in range(1, 5):
+        for n in range(1, order):
+            padded = [""] * n + tokens[i]
+            for at in range(n, len(padded)):
+                grams[tuple(padded[at - n : at + 1])] += 1
+                contexts[tuple(padded[at - n : at])] += 1
+    assert len(scored) == docs.count()
     for i, own in tokens.items():
-        base = sum(math.log10((seen.count(t) + 0.5) / (len(seen) + 0.5 * (len(set(seen)) + 1))) for t in own)
+        base = whole = 0.0
+        for at, token in enumerate(own):
+            chance = (seen.count(token) + 0.5) / (len(seen) + 0.5 * (len(set(seen)) + 1))
+            base += math.log10(chance)
+            for n in range(1, order):
+                before = tuple(([""] * n + own)[at : at + n])
+                chance = (grams[(*before, token)] + 3 * chance) / (contexts[before] + 3)
+            whole += math.log10(chance)
         assert rows[i]["base_score"] == pytest.approx(base) and rows[i]["n_tokens"] == len(own)
+        assert rows[i]["score"] == pytest.approx(whole, rel=1e-3)
         assert rows[i]["n_known"] == sum(t in seen for t in own) and rows[i]["train_tokens"] == len(seen)
-    assert rows[1]["score"] > rows[1]["base_score"]
-    assert score_texts(nothing, F.lit(True)).count() == 0
+    assert fit_ngrams(nothing, order).score(nothing).count() == 0
+    unlearned = fit_ngrams(nothing, order).score(docs)
+    assert unlearned.where("n_known = 0 AND train_tokens = 0 AND score = base_score").count() == docs.count()
 
 
 def test_neighbours_match_brute_force(spark):
