@@ -57,15 +57,18 @@ class EliasFano:
         return cls(n, low_bits, mapped(low), mapped(high), mapped(zeros))
 
     def arrays(self, name: str) -> dict[str, np.ndarray]:
-        """All parts as arrays whose names begin with ``name``."""
+        """What to store of the sequence, as arrays whose names begin with ``name``."""
         shape = np.array([self.size, self.low_bits])
-        return {f"{name}_{k}": v for k, v in (("shape", shape), ("low", self.low), ("high", self.high), ("zeros", self.zeros))}
+        return {f"{name}_shape": shape, f"{name}_low": self.low, f"{name}_high": self.high}
 
     @classmethod
     def from_arrays(cls, arrays: Mapping[str, np.ndarray], name: str) -> EliasFano:
-        """The sequence whose parts ``arrays`` gave, memory-mapped."""
+        """The sequence that was stored in ``arrays``, memory-mapped."""
         size, low_bits = arrays[f"{name}_shape"].tolist()
-        return cls(size, low_bits, *(mapped(arrays[f"{name}_{k}"]) for k in ("low", "high", "zeros")))
+        low, high = arrays[f"{name}_low"], arrays[f"{name}_high"]
+        ones = np.bitwise_count(high.view(np.uint64)).astype(np.int64)
+        zeros = np.concatenate([[0], np.cumsum(64 - ones)])
+        return cls(size, low_bits, mapped(low), mapped(high), mapped(zeros))
 
     def _lows(self, at: np.ndarray) -> np.ndarray:
         bit = at * self.low_bits

@@ -71,13 +71,15 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Sorted numbers byte by byte, highest bytes first, which compresses well."""
-    return values.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Integers byte by byte, all highest bytes first, which compresses well."""
+    wide = values.astype(values.dtype.newbyteorder(">"))
+    return wide.view(np.uint8).reshape(-1, wide.itemsize).T.tobytes()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view(">u8").ravel().astype(np.uint64)
+def _unpacked(column: pa.Scalar, kind: type = np.uint64) -> np.ndarray:
+    wide = np.dtype(kind).newbyteorder(">")
+    planes = np.frombuffer(column.as_buffer(), np.uint8).reshape(wide.itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(wide).ravel().astype(kind)
 
 
 def _slices(values: np.ndarray, bits: int) -> Iterator[tuple[int, int, int]]:
@@ -96,7 +98,7 @@ def _count(batches: Iterator[pa.RecordBatch], order: int, bits: int) -> Iterator
         for level, grams in enumerate(zip(*parts)):
             values, at = _distinct(np.concatenate(grams))
             counts = np.diff(at).astype(np.uint32)
-            out += [(k, level, _packed(values[a:b]), counts[a:b].tobytes()) for k, a, b in _slices(values, bits)]
+            out += [(k, level, _packed(values[a:b]), _packed(counts[a:b])) for k, a, b in _slices(values, bits)]
         return pa.RecordBatch.from_arrays(
             [pa.array(column, kind) for column, kind in zip(zip(*out), (pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
             ["slice", "level", "grams", "counts"],
@@ -165,8 +167,8 @@ class Level:
 
 def _build(key: tuple, table: pa.Table) -> pa.Table:
     """One level of one slice from the counts of all texts."""
-    grams = unmix(np.concatenate([_unpacked(x) for x in table["grams"].to_pylist()]))
-    counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["counts"]])
+    grams = unmix(np.concatenate([_unpacked(x) for x in table["grams"]]))
+    counts = np.concatenate([_unpacked(x, np.uint32) for x in table["counts"]])
     order = np.argsort(grams)
     grams, counts = grams[order], counts[order].astype(np.int64)
     at = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
@@ -200,8 +202,8 @@ def _answer(key: tuple, asked: pa.Table, trie: pa.Table) -> pa.Table:
     kind = np.int64 if key[1].as_py() == 0 else np.uint16
     found = []
     for data in asked["grams"]:
-        grams = unmix(_unpacked(data.as_py()))
-        found.append((level.find(grams) if level else np.zeros(len(grams), kind)).tobytes())
+        grams = unmix(_unpacked(data))
+        found.append(_packed(level.find(grams) if level else np.zeros(len(grams), kind)))
     return asked.drop_columns("grams").append_column("found", pa.array(found, pa.binary()))
 
 
@@ -218,7 +220,7 @@ def _score(
     for level, grams in enumerate(zip(*(levels for _, levels in parts))):
         grams = np.concatenate(grams)
         kind = np.int64 if level == 0 else np.uint16
-        held = np.concatenate([np.frombuffer(found[i].as_buffer(), kind) for i in np.flatnonzero(of_level == level)])
+        held = np.concatenate([_unpacked(found[i], kind) for i in np.flatnonzero(of_level == level)])
         rising = np.argsort(grams)
         new = np.concatenate([[False], np.diff(grams[rising]) != 0])
         answer, held = held, np.empty(len(grams), kind)
