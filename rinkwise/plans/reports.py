@@ -214,13 +214,11 @@ def shot_type_goal_rates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def shooter_goals_above_expected(spark: SparkSession, root: str) -> DataFrame:
-    """Per shooter: scored shots, goals, expected goals and goals above expected."""
+def _shooter_totals(spark: SparkSession, root: str, *split: str) -> DataFrame:
+    """Scored shots, goals and expected goals per shooter and ``split``, with the shooter's name."""
     t = Tables(spark, root)
-    rows = ev.evaluation_frame(t.current("shots")).filter(
-        F.col("prediction").isNotNull() & F.col("athlete_uid").isNotNull()
-    )
-    per = rows.groupBy("athlete_uid").agg(
+    rows = ev.evaluation_frame(t.current("shots")).dropna(subset=["prediction", "athlete_uid", *split])
+    per = rows.groupBy("athlete_uid", *split).agg(
         F.count(F.lit(1)).alias("shots"),
         F.sum("goal").cast("long").alias("goals"),
         F.sum("prediction").alias("expected"),
@@ -228,6 +226,7 @@ def shooter_goals_above_expected(spark: SparkSession, root: str) -> DataFrame:
     names = t.raw("bios").select("athlete_uid", "full_name")
     return join_dimension(per, names, "athlete_uid", "left").select(
         "athlete_uid",
+        *split,
         "full_name",
         "shots",
         "goals",
@@ -236,6 +235,19 @@ def shooter_goals_above_expected(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def shooter_goals_above_expected(spark: SparkSession, root: str) -> DataFrame:
+    """Per shooter: scored shots, goals, expected goals and goals above expected."""
+    return _shooter_totals(spark, root)
+
+
+def shooter_expected_by_situation(spark: SparkSession, root: str) -> DataFrame:
+    """Goals above expected per shooter at full strength, on special teams and at an empty net.
+
+    Shots whose strength is unknown count in none of them.
+    """
+    return _shooter_totals(spark, root, "scope")
+
+
 def team_game_expected(spark: SparkSession, root: str) -> DataFrame:
     """Per scheduled game and team: goals and expected goals for and against."""
     t = Tables(spark, root)
