@@ -14,7 +14,7 @@ from rinkwise.operators import evaluation as ev
 from rinkwise.operators.features import eligible_context, shot_context
 from rinkwise.operators.joins import join_dimension
 from rinkwise.operators.metrics import binned_auc
-from rinkwise.operators.shifts import on_ice_totals
+from rinkwise.operators.shifts import ice_time, on_ice, on_ice_totals
 from rinkwise.operators.versions import current_rows
 from rinkwise.sources.schemas import EVENT_KEY
 from rinkwise.sources.tables import Tables
@@ -430,3 +430,30 @@ def on_ice_expected(spark: SparkSession, root: str) -> DataFrame:
         *sums,
         (F.col("expected_for") / F.nullif(both, F.lit(0.0))).alias("expected_share"),
     )
+
+
+def keeper_goals_saved(spark: SparkSession, root: str) -> DataFrame:
+    """Per goalkeeper: scored shots faced, goals allowed, expected goals and goals saved above expected.
+
+    Shots at an empty net don't count. Shots whose keeper the shifts don't tell are the
+    row without an athlete.
+    """
+    t = Tables(spark, root)
+    shots = ev.evaluation_frame(t.current("shots"), keep=("class", "period_number", "time_elapsed")).where(
+        "prediction IS NOT NULL AND substr(strength, 4, 1) = '1'"
+    )
+    bios = t.raw("bios").select("athlete_uid", "full_name", "position")
+    stints = join_dimension(ice_time(t.raw("shifts")), bios, "athlete_uid", "inner").where("position = 'G'")
+    met = on_ice(shots.withColumn("time_elapsed", clock_seconds("time_elapsed")), stints, "left")
+    opponent = F.when(F.col("on_team") != F.col("team_uid"), F.col("on_athlete"))
+    faced = met.groupBy(*EVENT_KEY, "class", "goal", "prediction").agg(F.min(opponent).alias("athlete_uid"))
+    per = faced.groupBy("athlete_uid").agg(
+        F.count("*").alias("shots"),
+        F.count_if(F.col("class").isin("goal", "shot-on-goal")).alias("on_goal"),
+        F.sum("goal").cast("long").alias("goals"),
+        F.sum("prediction").alias("expected"),
+    )
+    return join_dimension(per, bios, "athlete_uid", "left").select(
+        *("athlete_uid", "full_name", "shots", "on_goal", "goals", "expected"),
+        (F.col("expected") - F.col("goals")).alias("saved_above_expected"),
+    )
