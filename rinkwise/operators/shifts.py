@@ -50,7 +50,9 @@ def on_ice(moments: DataFrame, stints: DataFrame, how: str = "inner") -> DataFra
     """Each moment with the stints that hold it: start < time_elapsed <= end, in the same game and period.
 
     ``moments`` has game_uid, period_number and time_elapsed in seconds. The stints' columns
-    come as on_team, on_athlete and on_since.
+    come as on_team, on_athlete and on_since. Compressed files make the stints look small
+    enough to send whole to every executor, by way of the driver's memory; the hint has both
+    sides shuffled and sorted instead.
     """
     stretches = F.sequence(F.floor((F.col("start") + 1) / STRETCH), F.floor(F.col("end") / STRETCH))
     out = stints.select(
@@ -69,7 +71,7 @@ def on_ice(moments: DataFrame, stints: DataFrame, how: str = "inner") -> DataFra
         & (F.col("time_elapsed") > F.col("on_since"))
         & (F.col("time_elapsed") <= F.col("on_until"))
     )
-    return moments.join(out, there, how).drop("on_game", "on_period", "on_stretch", "on_until")
+    return moments.join(out.hint("merge"), there, how).drop("on_game", "on_period", "on_stretch", "on_until")
 
 
 def on_ice_totals(shots: DataFrame, shifts: DataFrame) -> DataFrame:

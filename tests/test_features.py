@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from helpers import duck, frames_equal, plan_sql
 import golden
+from rinkwise.operators.shifts import on_ice
 from rinkwise.plans import features as plans
 from rinkwise.sources.schemas import EVENT_KEY
 
@@ -129,3 +130,14 @@ def test_collapsing_copies_first_gives_the_same_rows(spark, data_dir):
     plan = b._jdf.queryExecution().executedPlan().toString()
     assert plan.count("WindowGroupLimit") >= 8  # a partial and a final limit per event table
     frames_equal(a, b.toPandas(), KEY, tol=0)
+
+
+def test_shifts_are_not_sent_whole_to_every_task(spark):
+    moments = spark.createDataFrame([(1, 1, 70), (1, 2, 70)], "game_uid long, period_number int, time_elapsed int")
+    stints = spark.createDataFrame(
+        [(1, 1, 5, 7, 30, 90), (1, 1, 6, 8, 70, 90)],
+        "game_uid long, period int, team_uid long, athlete_uid long, start int, end int",
+    )
+    met = on_ice(moments, stints, "left")
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row["on_athlete"] or 0 for row in met.collect()) == [0, 7]
