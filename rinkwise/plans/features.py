@@ -6,6 +6,8 @@ tables (one Parquet file or folder per table) and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from rinkwise.operators.versions import current_rows
 from rinkwise.sources.schemas import EVENT_KEY
 from rinkwise.sources.tables import Tables
 
+# Landed rows that one task folds and compares when the number of tasks follows the table.
+ROWS_PER_TASK = 100_000
+
 
 def _event_tables(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     return t.raw("shots"), t.raw("faceoffs"), t.raw("hits"), t.raw("possessions")
@@ -94,11 +99,16 @@ def sequence_clashes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def participant_disagreements(spark: SparkSession, root: str) -> DataFrame:
-    """Faceoffs and hits whose participant rows disagree on place or time."""
+    """Faceoffs and hits whose participant rows disagree on place or time.
+
+    The number of tasks grows with the tables, as each one sorts and counts its games in memory.
+    """
     t = Tables(spark, root)
     parts = []
     for table, label in (("faceoffs", "faceoff"), ("hits", "hit")):
-        cur = current_rows(tl.by_game(t.raw(table)), table)
+        rows = t.raw(table)
+        tasks = max(1, math.ceil(rows.count() / ROWS_PER_TASK))
+        cur = current_rows(rows.repartition(tasks, *tl.GAME_KEY), table)
         proj = tl._project(cur, F.lit(label))
         parts.append(
             proj.groupBy(*EVENT_KEY)

@@ -132,6 +132,15 @@ def test_collapsing_copies_first_gives_the_same_rows(spark, data_dir):
     frames_equal(a, b.toPandas(), KEY, tol=0)
 
 
+def test_disagreements_take_more_tasks_for_more_rows(spark, golden_dir, monkeypatch):
+    want = plans.participant_disagreements(spark, golden_dir)
+    monkeypatch.setattr(plans, "ROWS_PER_TASK", 1)
+    got = plans.participant_disagreements(spark, golden_dir)
+    tables = [spark.read.parquet(f"{golden_dir}/{name}.parquet") for name in ("faceoffs", "hits")]
+    assert got.rdd.getNumPartitions() == sum(table.count() for table in tables) > want.rdd.getNumPartitions()
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
 def test_shifts_are_not_sent_whole_to_every_task(spark):
     moments = spark.createDataFrame([(1, 1, 70), (1, 2, 70)], "game_uid long, period_number int, time_elapsed int")
     stints = spark.createDataFrame(
