@@ -21,6 +21,8 @@ from rinkwise.llm.words import Block, blocks
 SAMPLE_DOCUMENTS = 20_000
 BUCKETS = 1 << 14
 UNDETERMINED = "und"
+#: Decoding loss of a text about which no classifier says anything.
+NO_EVIDENCE = float(np.log(2))
 #: So many trigrams of usual text are added to each text, as a short one says little about its language.
 USUAL_TRIGRAMS = 20
 
@@ -103,22 +105,26 @@ class LanguageCodes:
     usual: int = 0
 
     def identify(self, text: str | Column) -> Column:
-        """A struct of lang, score (0 to 1) and ambiguous for each text.
+        """A struct of lang, score (0 to 1), ambiguous and loss for each text.
 
-        A text that is null or has no letter is ``und`` with score 0.
+        ``loss`` is the decoding loss of the language's codeword: 0 if every classifier
+        clearly agrees with it, ``NO_EVIDENCE`` if none says anything. A text that is null
+        or has no letter is ``und`` with score 0 and infinite loss.
         """
 
-        @F.arrow_udf("lang string, score double, ambiguous boolean")
+        @F.arrow_udf("lang string, score double, ambiguous boolean, loss double")
         def language(texts: pa.Array) -> pa.Array:
-            names, scores = [], []
+            names, scores, losses = [], [], []
             for block in blocks(texts):
-                chance, known = self._chances(block)
+                chance, loss, known = self._decoded(block)
                 best = chance.argmax(axis=1) if self.languages else np.zeros(len(block), int)
                 names += [self.languages[k] if ok else UNDETERMINED for k, ok in zip(best, known)]
                 scores.append(np.where(known, chance.max(axis=1, initial=0), 0.0))
+                losses.append(np.where(known, loss, np.inf))
             score = np.concatenate([*scores, []])
             return pa.StructArray.from_arrays(
-                [pa.array(names, pa.string()), pa.array(score), pa.array(score < 0.6)], ["lang", "score", "ambiguous"]
+                [pa.array(names, pa.string()), pa.array(score), pa.array(score < 0.6), pa.array(np.concatenate([*losses, []]))],
+                ["lang", "score", "ambiguous", "loss"],
             )
 
         return language(text)
@@ -126,7 +132,7 @@ class LanguageCodes:
     def strangeness(self, text: str | Column) -> Column:
         """How far each text's trigrams are from the nearest language's usual ones.
 
-        The decoding loss cannot tell this: it compares the languages with each
+        The decoding loss cannot always tell this: it compares the languages with each
         other, and a text in none of them can still be much nearer to one. This is
         the mean surprise of a trigram (natural logarithm) beyond that language's
         own mean. A text that is null or has no letter is infinitely strange.
@@ -150,7 +156,8 @@ class LanguageCodes:
             least = np.minimum(least, beyond / (n + USUAL_TRIGRAMS))
         return np.where(_lettered(block), least, np.inf)
 
-    def _chances(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    def _decoded(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's chance of every language, its least loss, and whether it can be told at all."""
         code, at = trigrams(block)
         n = np.diff(at)
         margins = np.zeros((len(block), self.codes.shape[1]))
@@ -163,8 +170,10 @@ class LanguageCodes:
         loss = np.log1p(np.exp(-np.clip(margins[:, None, :] * self.codes, -50, 50))).mean(axis=2)
         if self.languages:
             loss[n == 0, self.usual] -= 1e-6
-        chance = np.exp(-4 * (loss - loss.min(axis=1, keepdims=True, initial=np.inf)))
-        return chance / np.maximum(chance.sum(axis=1, keepdims=True), 1e-300), _lettered(block) & bool(self.languages)
+        least = loss.min(axis=1, initial=np.inf)
+        chance = np.exp(-4 * (loss - least[:, None]))
+        chance /= np.maximum(chance.sum(axis=1, keepdims=True), 1e-300)
+        return chance, least, _lettered(block) & bool(self.languages)
 
 
 def fit_language_codes(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS) -> LanguageCodes:
