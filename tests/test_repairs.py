@@ -68,3 +68,11 @@ def test_interrupted_run_is_repeated_and_finished_run_is_not(spark, data_dir, mo
     monkeypatch.setattr(modeling, "ensure_model", lambda *_: pytest.fail("a run without changes needs no model"))
     again = modeling.score_changed_games(spark, stores.landed, "en", now + dt.timedelta(days=2), stores)
     assert again.count() == 0
+
+
+def test_diagnostics_are_read_without_loading_the_model(spark, tmp_path):
+    stores = jobs.Stores("", "", "", str(tmp_path))
+    # A folder with a diagnostic table only, made up for the test: there is no model to load.
+    spark.range(3).write.parquet(f"{tmp_path}/all/1/loss_curve")
+    learner.mark_complete(spark, f"{tmp_path}/all/1")
+    assert jobs.model_artifact(spark, stores, None, "loss_curve").count() == 3
