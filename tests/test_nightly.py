@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rinkwise.model.nightly import NightlyTables, nightly_run
 from rinkwise.plans.features import shot_features
 from rinkwise.sources.schemas import EVENT_KEY
-from rinkwise.sources.tables import Tables
+from rinkwise.sources.tables import Tables, kept
 
 
 @pytest.fixture
@@ -66,3 +66,12 @@ def test_a_correction_out_of_scope_takes_the_score_away(spark, feed, tmp_path):
     nightly_run(tables, corrected, context, None, score)
     assert tables.scores.read().count() == before - 1
     assert tables.scores.read().join(corrected, EVENT_KEY, "left_semi").isEmpty()
+
+
+def test_few_kept_rows_take_one_partition(spark):
+    games = kept(spark.range(100).select((F.col("id") % 10).alias("game_uid")).distinct())
+    try:
+        assert games.count() == 10
+        assert games.rdd.getNumPartitions() == 1
+    finally:
+        games.unpersist()
