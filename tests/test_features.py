@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from helpers import duck, frames_equal, plan_sql
 import golden
+from rinkwise.operators import timeline
 from rinkwise.operators.shifts import on_ice
 from rinkwise.plans import features as plans
 from rinkwise.sources.schemas import EVENT_KEY
@@ -141,6 +142,16 @@ def test_disagreements_take_more_tasks_for_more_rows(spark, golden_dir, monkeypa
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_features_take_tasks_by_the_events_there_are(spark, golden_dir, monkeypatch):
+    want = plans.shot_features(spark, golden_dir)
+    assert want.rdd.getNumPartitions() == 1
+    monkeypatch.setattr(timeline, "MOST_ROWS", 2)
+    got = plans.shot_features(spark, golden_dir)
+    tables = [spark.read.parquet(f"{golden_dir}/{name}.parquet") for name in ("shots", "faceoffs", "hits", "possessions")]
+    assert got.rdd.getNumPartitions() == math.ceil(sum(table.count() for table in tables) / 2) > 1
+    frames_equal(got.toPandas(), want.toPandas(), KEY, tol=0)
+
+
 def test_shifts_are_not_sent_whole_to_every_task(spark):
     moments = spark.createDataFrame([(1, 1, 70), (1, 2, 70)], "game_uid long, period_number int, time_elapsed int")
     stints = spark.createDataFrame(
